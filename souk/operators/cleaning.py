@@ -128,7 +128,22 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     """Distinct rows; drop rows whose amount is missing, junk or negative;
     round amounts; parse order dates (bad ones NULL, row kept); add
     ``order_month`` and ``order_year``."""
-    d = distinct_rows(missing_as_null(raw), NUMBER_COLUMNS["orders"])
+    return finish_orders(distinct_orders(raw))
+
+
+def distinct_orders(raw: DataFrame) -> DataFrame:
+    """The first step of ``clean_orders``: repeats removed, amount parsed
+    into ``total_amount__number``."""
+    return distinct_rows(missing_as_null(raw), NUMBER_COLUMNS["orders"])
+
+
+def negative_amount(distinct: DataFrame):
+    """On ``distinct_orders`` rows: the amount is below zero."""
+    return F.col(_num("total_amount")) < 0
+
+
+def finish_orders(d: DataFrame) -> DataFrame:
+    """The rest of ``clean_orders`` after ``distinct_orders``."""
     amount = F.col(_num("total_amount"))
     order_date = parse_iso_timestamp("order_date")
     return (

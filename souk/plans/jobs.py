@@ -15,8 +15,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.operators import cleaning, dashboard, quality, reports
+from souk.operators import cleaning, dashboard, loading, quality, reports
+from souk.plans import dashboard as dashboard_job
+from souk.plans import etl, load, nightly, reporting
+from souk.schema import CLEAN_SCHEMAS, SPECS
+from souk.session import work_dir
+from souk.sources.events import RecordFolder, read_order_event_table, read_order_events
 from souk.sources.tables import POSITION, read_raw
+from souk.streaming import events as stream_events
+from souk.streaming import ingest, live_counts, publish
 
 # The dashboard window and vendor the named dashboard queries show: the
 # first half of 2024 and the marketplace's largest seller.
@@ -191,3 +198,210 @@ def quality_report(spark: SparkSession, source: str) -> DataFrame:
     return quality.quality_report(
         raw(spark, source, "orders"), raw(spark, source, "vendors"), raw(spark, source, "payments")
     )
+
+
+# ------------------------------------------------------------------- loading
+
+def _clean_frames(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    return {t: clean(spark, source, t, with_position=True) for t in RAW_NAMES}
+
+
+def constraint_violations(spark: SparkSession, source: str) -> DataFrame:
+    """Broken column rules of every row about to be loaded: the five clean
+    tables and the order items as exported."""
+    parts = [loading.constraint_violations(clean(spark, source, t), SPECS[t]) for t in RAW_NAMES]
+    parts.append(loading.constraint_violations(raw(spark, source, "order_items"), SPECS["order_items"]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def foreign_key_violations(spark: SparkSession, source: str) -> DataFrame:
+    """Rows whose non-NULL foreign key has no parent among the clean rows."""
+    vendors, products = clean(spark, source, "vendors"), clean(spark, source, "products")
+    customers, orders = clean(spark, source, "customers"), clean(spark, source, "orders")
+    payments, items = clean(spark, source, "payments"), raw(spark, source, "order_items")
+    parts = [
+        loading.foreign_key_violations(products, "products", "vendor_id", vendors),
+        loading.foreign_key_violations(orders, "orders", "customer_id", customers),
+        loading.foreign_key_violations(orders, "orders", "vendor_id", vendors),
+        loading.foreign_key_violations(items, "order_items", "order_id", orders),
+        loading.foreign_key_violations(items, "order_items", "product_id", products),
+        loading.foreign_key_violations(payments, "payments", "order_id", orders),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _insert_ignore(spark: SparkSession, source: str, table: str) -> DataFrame:
+    rows = clean(spark, source, table, with_position=True)
+    return loading.insert_ignore(None, rows, ("id", "email")).drop(POSITION)
+
+
+def insert_ignore_vendors(spark: SparkSession, source: str) -> DataFrame:
+    """Vendors a row-by-row insert into an empty table would accept, skipping
+    rows that repeat an accepted id or e-mail."""
+    return _insert_ignore(spark, source, "vendors")
+
+
+def insert_ignore_customers(spark: SparkSession, source: str) -> DataFrame:
+    """Customers a row-by-row insert into an empty table would accept."""
+    return _insert_ignore(spark, source, "customers")
+
+
+def load_all(spark: SparkSession, source: str) -> DataFrame:
+    """Clean the exports and load them into a fresh warehouse; returns the
+    per-table outcome."""
+    warehouse = f"{work_dir(spark, 'warehouse')}"
+    return load.load_frames(spark, _clean_frames(spark, source), warehouse)
+
+
+def table_row_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Rows of the five warehouse tables after a full load from empty."""
+    warehouse = f"{work_dir(spark, 'warehouse')}"
+    load.load_frames(spark, _clean_frames(spark, source), warehouse).collect()
+    return load.warehouse_row_counts(spark, warehouse)
+
+
+def cascade_delete_vendors(spark: SparkSession, source: str) -> DataFrame:
+    """Delete vendor 7 with its products, orders, their items and payments;
+    write the six remaining tables and return rows removed and left."""
+    tables = {t: clean(spark, source, t) for t in RAW_NAMES}
+    tables["order_items"] = raw(spark, source, "order_items")
+    summary = spark.createDataFrame([], "summary_date date, vendor_id bigint")
+    remaining = loading.cascade_delete_vendors(tables, [DASHBOARD_VENDOR], summary)
+    out = work_dir(spark, "after-delete")
+    parts = []
+    for name in ("vendors", "products", "customers", "orders", "order_items", "payments"):
+        path = f"{out}/{name}"
+        remaining[name].write.mode("overwrite").parquet(path)
+        before = tables[name].agg(F.count(F.lit(1)).alias("n"))
+        left = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n")).scalar()
+        parts.append(before.select(F.lit(name).alias("table_name"), (F.col("n") - left).alias("rows_removed"),
+                                   left.alias("rows_left")))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def assign_order_ids(spark: SparkSession, source: str) -> DataFrame:
+    """New order ids for every event record, above the largest clean order id,
+    in (partition, offset) order."""
+    events = read_order_event_table(spark, _event_source(source)).select("partition", "offset")
+    top = clean(spark, source, "orders").agg(F.coalesce(F.max("id"), F.lit(0).cast("long"))).scalar()
+    return loading.assign_ids(events, "partition", "offset", start_after=top, id_column="order_id")
+
+
+# ----------------------------------------------------------------- streaming
+
+def _event_source(source: str) -> RecordFolder:
+    return RecordFolder(source, file_glob="order_events.parquet")
+
+
+def _parsed_table(spark: SparkSession, source: str) -> DataFrame:
+    return stream_events.parse_order_events(read_order_event_table(spark, _event_source(source)))
+
+
+def parse_order_events(spark: SparkSession, source: str) -> DataFrame:
+    """Decode the whole topic as a stream from its earliest record."""
+    out = work_dir(spark, "parsed-events")
+    query = (
+        stream_events.parse_order_events(read_order_events(spark, _event_source(source)))
+        .writeStream.format("parquet")
+        .option("path", f"{out}/data")
+        .option("checkpointLocation", f"{out}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/data")
+
+
+def encode_order_events(spark: SparkSession, source: str) -> DataFrame:
+    return stream_events.encode_order_events(_parsed_table(spark, source))
+
+
+def events_to_orders(spark: SparkSession, source: str) -> DataFrame:
+    return stream_events.events_to_orders(_parsed_table(spark, source))
+
+
+def rejected_order_events(spark: SparkSession, source: str) -> DataFrame:
+    return stream_events.rejected_order_events(
+        stream_events.events_to_orders(_parsed_table(spark, source)),
+        clean(spark, source, "customers"), clean(spark, source, "vendors"),
+    )
+
+
+def _run_ingestion(spark: SparkSession, source: str) -> str:
+    """Stage the clean reference tables, run the ingestion stream over the
+    whole topic and return its output folder."""
+    out = work_dir(spark, "ingest")
+    for t in ("customers", "vendors", "orders"):
+        clean(spark, source, t).write.mode("overwrite").parquet(f"{out}/clean/{t}")
+    base = {t: spark.read.schema(CLEAN_SCHEMAS[t]).parquet(f"{out}/clean/{t}") for t in ("customers", "vendors", "orders")}
+    query = ingest.start_ingestion(
+        read_order_events(spark, _event_source(source)), base["orders"], base["customers"], base["vendors"],
+        f"{out}/orders", f"{out}/rejects", f"{out}/checkpoint", available_now=True,
+    )
+    query.awaitTermination()
+    return out
+
+
+def ingest_order_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Orders appended by streaming the whole topic into the orders table."""
+    return ingest.ingested_orders(spark, f"{_run_ingestion(spark, source)}/orders")
+
+
+def monthly_sales_after_ingest(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly sales over the clean orders plus the orders streamed in."""
+    out = _run_ingestion(spark, source)
+    streamed = ingest.ingested_orders(spark, f"{out}/orders").withColumn(
+        "total_amount", F.col("total_amount").cast("double"))
+    base = spark.read.schema(CLEAN_SCHEMAS["orders"]).parquet(f"{out}/clean/orders")
+    return reports.monthly_sales(base.unionByName(streamed))
+
+
+def live_vendor_status_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Running counts per (vendor, status) after streaming the whole topic."""
+    out = work_dir(spark, "live-counts")
+    counts = live_counts.running_vendor_status_counts(read_order_events(spark, _event_source(source)))
+    live_counts.emit_counts_to_folder(counts, f"{out}/counts", f"{out}/checkpoint", available_now=True).awaitTermination()
+    return spark.read.parquet(f"{out}/counts").orderBy("vendor_id", "status")
+
+
+def publish_order_events(spark: SparkSession, source: str) -> DataFrame:
+    """Re-encode the topic's complete events and publish them to a record
+    folder; returns the published records."""
+    out = work_dir(spark, "published")
+    messages = stream_events.encode_order_events(_parsed_table(spark, source))
+    publish.publish_order_events(messages, RecordFolder(out))
+    return spark.read.parquet(out).select("topic", F.col("value").cast("string").alias("value"))
+
+
+# ---------------------------------------------------------------- whole jobs
+
+def run_etl(spark: SparkSession, source: str) -> DataFrame:
+    """Clean the five exports into a fresh folder; returns the audit."""
+    return etl.run_etl(spark, source, f"{work_dir(spark, 'etl')}/clean")
+
+
+def run_reports(spark: SparkSession, source: str) -> DataFrame:
+    """Compute and export the five standard reports."""
+    return reporting.run_reports(spark, clean(spark, source, "orders"), clean(spark, source, "products"),
+                                 clean(spark, source, "payments"), f"{work_dir(spark, 'reports')}")
+
+
+def dashboard_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """Refresh every dashboard panel for the first half of 2024, all vendors."""
+    tables = {t: clean(spark, source, t) for t in RAW_NAMES}
+    return dashboard_job.dashboard_refresh(spark, tables, work_dir(spark, "dashboard"),
+                                           DASHBOARD_START, DASHBOARD_END, dashboard.ALL_VENDORS)
+
+
+def nightly_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """ETL, load, quality report and reports over the raw exports."""
+    return nightly.nightly_refresh(spark, source, work_dir(spark, "nightly"))

@@ -66,6 +66,36 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
+# The cleaned tables as the ETL writes them.
+CLEAN_SCHEMAS: dict[str, T.StructType] = {
+    "vendors": T.StructType([
+        T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
+        T.StructField("email", T.StringType()), T.StructField("city", T.StringType()),
+        T.StructField("rating", T.DoubleType()), T.StructField("joined_date", T.StringType()),
+    ]),
+    "products": T.StructType([
+        T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
+        T.StructField("category", T.StringType()), T.StructField("price", T.DoubleType()),
+        T.StructField("vendor_id", T.LongType()), T.StructField("stock", T.IntegerType()),
+    ]),
+    "customers": T.StructType([
+        T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
+        T.StructField("email", T.StringType()), T.StructField("city", T.StringType()),
+        T.StructField("joined_date", T.StringType()),
+    ]),
+    "orders": T.StructType([
+        T.StructField("id", T.LongType()), T.StructField("customer_id", T.LongType()),
+        T.StructField("vendor_id", T.LongType()), T.StructField("order_date", T.TimestampNTZType()),
+        T.StructField("status", T.StringType()), T.StructField("total_amount", T.DoubleType()),
+        T.StructField("order_month", T.IntegerType()), T.StructField("order_year", T.IntegerType()),
+    ]),
+    "payments": T.StructType([
+        T.StructField("id", T.LongType()), T.StructField("order_id", T.LongType()),
+        T.StructField("method", T.StringType()), T.StructField("status", T.StringType()),
+        T.StructField("amount", T.DoubleType()), T.StructField("payment_date", T.TimestampNTZType()),
+    ]),
+}
+
 # Records of the order topic, laid out as a Kafka source delivers them.
 ORDER_EVENT_RECORD = T.StructType([
     T.StructField("topic", T.StringType()),

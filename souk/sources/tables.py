@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from souk.schema import RAW_SCHEMAS
 
@@ -36,19 +37,29 @@ def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet",
 
         df = read_csv(spark, path, schema)
         if with_position:
-            # A CSV split keeps file order, so the partition-ordered id does too.
-            df = df.withColumn(POSITION, F.struct(F.lit("").alias("file"),
+            # A multi-line CSV file is read whole by one task, so within a file
+            # the partition-ordered id follows row order.
+            df = df.withColumn(POSITION, F.struct(F.col("_metadata.file_path").alias("file"),
                                                   F.monotonically_increasing_id().alias("row")))
         return df
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read a stored table as it is."""
+def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet",
+               schema: T.StructType | None = None, with_position: bool = False) -> DataFrame:
+    """Read a stored table; a CSV table needs its ``schema``."""
     path = table_path(folder, name, fmt)
     if fmt == "parquet":
-        return spark.read.parquet(path)
-    return spark.read.option("header", True).csv(path)
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        df = reader.parquet(path)
+        return add_position(df) if with_position else df
+    from souk.sources.csv import read_csv
+
+    df = read_csv(spark, path, schema, missing_as_null=False)
+    if with_position:
+        df = df.withColumn(POSITION, F.struct(F.col("_metadata.file_path").alias("file"),
+                                              F.monotonically_increasing_id().alias("row")))
+    return df
 
 
 def add_position(df: DataFrame) -> DataFrame:
