@@ -1,6 +1,6 @@
 """Reference SQL for the operators, for checking them against DuckDB.
 
-Each ``<query>.sql`` file beside the operators states in plain SQL what the
+Each ``<query>.sql`` file beside the operators (and the stream functions) states in plain SQL what the
 query returns, over views named after the raw tables.  Files may use the
 cleaned tables (``clean_orders`` and so on) and ``parsed_orders`` as if they
 were tables; ``reference_sql`` inlines their definitions as common table
@@ -13,13 +13,19 @@ import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_FOLDERS = (_HERE, _HERE.parent / "streaming")
 _BUILDING_BLOCKS = (
     "clean_vendors", "clean_products", "clean_customers", "clean_orders", "clean_payments", "parsed_orders",
+    "parsed_events", "event_orders", "judged_events",
 )
 
 
-def _read(name: str, folder: Path = _HERE) -> str:
-    return (folder / f"{name}.sql").read_text()
+def _read(name: str, folder: Path | None = None) -> str:
+    for f in _FOLDERS:
+        path = f / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise FileNotFoundError(name)
 
 
 def _uses(text: str, block: str) -> bool:
@@ -45,8 +51,9 @@ def compose(text: str, folder: Path = _HERE) -> str:
 
 
 def available() -> list[str]:
-    """Names of the queries that have reference SQL here."""
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    """Names of the queries that have reference SQL (building blocks excluded)."""
+    names = {p.stem for f in _FOLDERS for p in f.glob("*.sql")}
+    return sorted(names - set(_BUILDING_BLOCKS))
 
 
 def reference_sql(name: str) -> str:
