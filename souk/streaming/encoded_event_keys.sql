@@ -1,4 +1,5 @@
--- Reference SQL (DuckDB): the records that re-encode (complete and well timed).
+-- Reference SQL (DuckDB): keys of the records that re-encode (complete and well
+-- timed); the message text itself is checked by decoding it again.
 SELECT partition, "offset" FROM parsed_events
 WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND vendor_id IS NOT NULL AND product_id IS NOT NULL
   AND amount IS NOT NULL AND status IS NOT NULL

@@ -22,6 +22,7 @@ def spark():
     session = (
         builder.config("spark.sql.shuffle.partitions", "8")
         .config("spark.default.parallelism", "8")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
