@@ -209,8 +209,7 @@ def ensure_table(spark: SparkSession, path: str, spec: TableSpec) -> None:
 
 
 def read_target(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """A stored warehouse table (created empty when absent)."""
-    ensure_table(spark, path, spec)
+    """A stored warehouse table (see ``ensure_table``)."""
     return spark.read.schema(table_schema(spec)).parquet(path)
 
 

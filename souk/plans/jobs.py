@@ -340,12 +340,14 @@ def _run_ingestion(spark: SparkSession, source: str) -> str:
     """Stage the clean reference tables, run the ingestion stream over the
     whole topic and return its output folder."""
     out = work_dir(spark, "ingest")
-    for t in ("customers", "vendors", "orders"):
-        clean(spark, source, t).write.mode("overwrite").parquet(f"{out}/clean/{t}")
-    base = {t: spark.read.schema(CLEAN_SCHEMAS[t]).parquet(f"{out}/clean/{t}") for t in ("customers", "vendors", "orders")}
+    for t in ("customers", "vendors"):
+        clean(spark, source, t).select("id").distinct().write.mode("overwrite").parquet(f"{out}/clean/{t}")
+    clean(spark, source, "orders").write.mode("overwrite").parquet(f"{out}/clean/orders")
+    ids = {t: spark.read.parquet(f"{out}/clean/{t}") for t in ("customers", "vendors")}
+    base = spark.read.schema(CLEAN_SCHEMAS["orders"]).parquet(f"{out}/clean/orders")
     query = ingest.start_ingestion(
-        read_order_events(spark, _event_source(source)), base["orders"], base["customers"], base["vendors"],
-        f"{out}/orders", f"{out}/rejects", f"{out}/checkpoint", available_now=True,
+        read_order_events(spark, _event_source(source)), base, ids["customers"], ids["vendors"],
+        out, f"{out}/checkpoint", available_now=True,
     )
     query.awaitTermination()
     return out
@@ -353,14 +355,13 @@ def _run_ingestion(spark: SparkSession, source: str) -> str:
 
 def ingest_order_stream(spark: SparkSession, source: str) -> DataFrame:
     """Orders appended by streaming the whole topic into the orders table."""
-    return ingest.ingested_orders(spark, f"{_run_ingestion(spark, source)}/orders")
+    return ingest.ingested_orders(spark, _run_ingestion(spark, source))
 
 
 def monthly_sales_after_ingest(spark: SparkSession, source: str) -> DataFrame:
     """Monthly sales over the clean orders plus the orders streamed in."""
     out = _run_ingestion(spark, source)
-    streamed = ingest.ingested_orders(spark, f"{out}/orders").withColumn(
-        "total_amount", F.col("total_amount").cast("double"))
+    streamed = ingest.ingested_orders(spark, out).withColumn("total_amount", F.col("total_amount").cast("double"))
     base = spark.read.schema(CLEAN_SCHEMAS["orders"]).parquet(f"{out}/clean/orders")
     return reports.monthly_sales(base.unionByName(streamed))
 

@@ -16,7 +16,14 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from souk.operators.loading import LoadResult, load_results_frame, load_table, read_target, table_row_counts
+from souk.operators.loading import (
+    LoadResult,
+    ensure_table,
+    load_results_frame,
+    load_table,
+    read_target,
+    table_row_counts,
+)
 from souk.schema import CLEAN_SCHEMAS, LOAD_ORDER, SPECS
 from souk.sources.tables import read_table
 
@@ -27,6 +34,8 @@ def target_path(warehouse: str, table: str) -> str:
 
 def load_frames(spark: SparkSession, clean: dict[str, DataFrame | None], warehouse: str) -> DataFrame:
     """Load clean DataFrames (carrying their source position) in order."""
+    for t in LOAD_ORDER:
+        ensure_table(spark, target_path(warehouse, t), SPECS[t])
     results = []
     for t in LOAD_ORDER:
         df = clean.get(t)

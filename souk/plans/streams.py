@@ -47,9 +47,8 @@ def main(argv: list[str] | None = None) -> None:
         events = read_order_events(spark, source, starting="earliest")
         tables = {t: read_table(spark, args.clean, t, schema=CLEAN_SCHEMAS[t])
                   for t in ("customers", "vendors", "orders")}
-        out = args.out.rstrip("/")
         query = start_ingestion(events, tables["orders"], tables["customers"], tables["vendors"],
-                                f"{out}/orders", f"{out}/rejects", args.checkpoint,
+                                args.out.rstrip("/"), args.checkpoint,
                                 available_now=args.available_now, interval=None if args.available_now else "5 seconds")
     query.awaitTermination()
 

@@ -6,7 +6,9 @@ orders with ids above the largest stored id; the rest go to a rejects table
 with a reason.  Both are written to one folder per micro-batch, replaced as a
 whole, so a replayed micro-batch (the sink is at-least-once) writes the same
 rows again instead of adding them, and a restarted query resumes from its
-checkpoint.
+checkpoint.  Ids are numbered without a global sort (``assign_ids``), and
+each batch leaves a one-row mark of its last id so the next batch starts
+from it without scanning what was ingested before.
 """
 
 from __future__ import annotations
@@ -38,54 +40,90 @@ INGESTED_SCHEMA = T.StructType([
 ])
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path``, created empty first when absent."""
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, base_orders: DataFrame, customers: DataFrame,
-                 vendors: DataFrame, orders_out: str, rejects_out: str) -> None:
-    """Process one micro-batch (idempotent for a given ``batch_id``)."""
+MARK_SCHEMA = T.StructType([T.StructField("last_id", T.LongType()), T.StructField(BATCH, T.LongType())])
+REJECT_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("reason", T.StringType()), T.StructField(BATCH, T.LongType()),
+])
+
+
+def prepare_output(spark: SparkSession, out: str) -> None:
+    """Create the three output tables (empty) so every read finds them; an
+    append of no rows leaves earlier batches alone."""
+    for name, schema in (("orders", INGESTED_SCHEMA), ("rejects", REJECT_SCHEMA), ("marks", MARK_SCHEMA)):
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(BATCH).parquet(f"{out}/{name}")
+
+
+def _id_floor(spark: SparkSession, marks_out: str, batch_id: int, base_max: int) -> int:
+    """The largest id handed out before ``batch_id``.
+
+    Every batch records its last id in a one-row mark, and ids only grow, so
+    the previous batch's mark is enough; only when it is absent are all
+    earlier marks read.  This batch's own mark is never read, so a replay
+    hands out the same ids.
+    """
+    marks = _read(spark, marks_out, MARK_SCHEMA)
+    previous = marks.filter(F.col(BATCH) == batch_id - 1).agg(F.max("last_id")).first()[0]
+    if previous is None:
+        previous = marks.filter(F.col(BATCH) < batch_id).agg(F.max("last_id")).first()[0]
+    return max(base_max, previous or 0)
+
+
+def _replace_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    (
+        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH).parquet(path)
+    )
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, base_max: int, customers: DataFrame, vendors: DataFrame,
+                 out: str) -> None:
+    """Process one micro-batch (idempotent for a given ``batch_id``).
+
+    ``base_max`` is the largest id of the stored orders table; ``out`` holds
+    the appended orders, the rejects and the per-batch id marks.
+    """
     spark = batch.sparkSession
     judged = with_reject_reason(events_to_orders(parse_order_events(batch)), customers, vendors).persist()
     try:
-        earlier = _read_or_empty(spark, orders_out, INGESTED_SCHEMA).filter(F.col(BATCH) < batch_id)
-        # The largest id stored before this batch: the base table's or an
-        # earlier batch's.  This batch's own folder is left out, so a replay
-        # hands out the same ids.
-        stored_max = (
-            base_orders.select(F.col("id").cast("long").alias("id"))
-            .unionByName(earlier.select("id"))
-            .agg(F.coalesce(F.max("id"), F.lit(0).cast("long")).alias("m"))
-        )
+        floor = _id_floor(spark, f"{out}/marks", batch_id, base_max)
         accepted = judged.filter(F.col("reason").isNull()).drop("reason")
-        numbered = assign_ids(accepted, "partition", "offset", start_after=stored_max.scalar())
-        (
-            numbered.select(*ORDER_COLUMNS, "partition", "offset")
-            .withColumn(BATCH, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH).parquet(orders_out)
-        )
-        (
-            judged.filter(F.col("reason").isNotNull())
-            .select("partition", "offset", "reason")
-            .withColumn(BATCH, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH).parquet(rejects_out)
-        )
+        numbered = assign_ids(accepted, "partition", "offset", start_after=floor).persist()
+        try:
+            _replace_batch(numbered.select(*ORDER_COLUMNS, "partition", "offset"), batch_id, f"{out}/orders")
+            _replace_batch(judged.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason"),
+                           batch_id, f"{out}/rejects")
+            last = numbered.agg(F.coalesce(F.max("id"), F.lit(floor)).alias("last_id"))
+            _replace_batch(last, batch_id, f"{out}/marks")
+        finally:
+            numbered.unpersist()
     finally:
         judged.unpersist()
 
 
+def stored_max_id(orders: DataFrame) -> int:
+    """Largest id of the stored orders table, 0 when it is empty."""
+    return int(orders.agg(F.coalesce(F.max("id"), F.lit(0).cast("long"))).first()[0])
+
+
 def start_ingestion(events: DataFrame, base_orders: DataFrame, customers: DataFrame, vendors: DataFrame,
-                    orders_out: str, rejects_out: str, checkpoint: str, available_now: bool = False,
+                    out: str, checkpoint: str, available_now: bool = False,
                     interval: str | None = None) -> StreamingQuery:
-    """Start the ingestion query over a stream of order-event records."""
+    """Start the ingestion query over a stream of order-event records.
+
+    The stored orders' largest id is read once when the query starts; the
+    stored table itself is never appended to (new orders go under ``out``).
+    """
+    base_max = stored_max_id(base_orders)
+    prepare_output(events.sparkSession, out)
     writer = (
         events.writeStream.foreachBatch(
-            lambda batch, batch_id: ingest_batch(batch, batch_id, base_orders, customers, vendors,
-                                                 orders_out, rejects_out)
+            lambda batch, batch_id: ingest_batch(batch, batch_id, base_max, customers, vendors, out)
         )
         .option("checkpointLocation", checkpoint)
     )
@@ -96,14 +134,10 @@ def start_ingestion(events: DataFrame, base_orders: DataFrame, customers: DataFr
     return writer.start()
 
 
-def ingested_orders(spark: SparkSession, orders_out: str) -> DataFrame:
+def ingested_orders(spark: SparkSession, out: str) -> DataFrame:
     """The orders the ingestion appended, in the orders table's columns."""
-    return _read_or_empty(spark, orders_out, INGESTED_SCHEMA).select(*ORDER_COLUMNS)
+    return _read(spark, f"{out}/orders", INGESTED_SCHEMA).select(*ORDER_COLUMNS)
 
 
-def ingestion_rejects(spark: SparkSession, rejects_out: str) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-        T.StructField("reason", T.StringType()), T.StructField(BATCH, T.LongType()),
-    ])
-    return _read_or_empty(spark, rejects_out, schema).select("partition", "offset", "reason")
+def ingestion_rejects(spark: SparkSession, out: str) -> DataFrame:
+    return _read(spark, f"{out}/rejects", REJECT_SCHEMA).select("partition", "offset", "reason")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from souk.schema import CLEAN_SCHEMAS, ORDER_EVENT_RECORD
 from souk.sources.events import RecordFolder, read_order_events
 from souk.streaming import events as ev
-from souk.streaming.ingest import ingest_batch, ingested_orders, ingestion_rejects, start_ingestion
+from souk.streaming.ingest import ingest_batch, ingested_orders, ingestion_rejects, prepare_output, start_ingestion
 from souk.streaming.live_counts import emit_counts_to_folder, running_vendor_status_counts
 
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
@@ -103,16 +103,15 @@ def test_ingest_assigns_ids_above_stored_and_survives_restart(spark, scratch):
     _write_records(spark, src, [message(), message(vendor_id=9), "{oops", message()], 0, 0)
     _write_records(spark, src, [message(order_id=1000001)], 1, 0)
     run = lambda: start_ingestion(read_order_events(spark, RecordFolder(src, max_files_per_trigger=1)), base, customers,
-                                  vendors, f"{scratch}/orders", f"{scratch}/rejects", f"{scratch}/cp",
-                                  available_now=True).awaitTermination()
+                                  vendors, f"{scratch}/out", f"{scratch}/cp", available_now=True).awaitTermination()
     run()
-    first = sorted(r.id for r in ingested_orders(spark, f"{scratch}/orders").collect())
+    first = sorted(r.id for r in ingested_orders(spark, f"{scratch}/out").collect())
     assert first == [11, 12, 13]
-    assert sorted(r.offset for r in ingestion_rejects(spark, f"{scratch}/rejects").collect()) == [1, 2]
+    assert sorted(r.offset for r in ingestion_rejects(spark, f"{scratch}/out").collect()) == [1, 2]
     # A new file arrives; the restarted query continues from its checkpoint.
     _write_records(spark, src, [message(), message()], 2, 0)
     run()
-    got = ingested_orders(spark, f"{scratch}/orders").collect()
+    got = ingested_orders(spark, f"{scratch}/out").collect()
     assert sorted(r.id for r in got) == [11, 12, 13, 14, 15]
     assert all(r.order_month is None for r in got)
 
@@ -120,6 +119,9 @@ def test_ingest_assigns_ids_above_stored_and_survives_restart(spark, scratch):
 def test_replayed_batch_writes_nothing_twice(spark, scratch):
     base, customers, vendors = _reference(spark)
     batch = records(spark, [message(), message()])
+    prepare_output(spark, f"{scratch}/out")
     for _ in range(2):
-        ingest_batch(batch, 0, base, customers, vendors, f"{scratch}/orders", f"{scratch}/rejects")
-    assert sorted(r.id for r in ingested_orders(spark, f"{scratch}/orders").collect()) == [11, 12]
+        ingest_batch(batch, 0, 10, customers, vendors, f"{scratch}/out")
+    ingest_batch(records(spark, [message()], 1, 0), 1, 10, customers, vendors, f"{scratch}/out")
+    ingest_batch(batch, 0, 10, customers, vendors, f"{scratch}/out")
+    assert sorted(r.id for r in ingested_orders(spark, f"{scratch}/out").collect()) == [11, 12, 13]
