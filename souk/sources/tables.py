@@ -6,15 +6,18 @@ may be one file or a folder of part files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from souk.schema import RAW_SCHEMAS
 
-# Name of the column that records where a row sits in its source table
-# (file, then row within the file).  Sorting by it gives the table's order.
+# Name of the column that records where a row sits in its source table:
+# the file's rank among the table's files (by path) times 2^40, plus the
+# row's index within its file.  Sorting by it gives the table's order, and as
+# one long it costs eight bytes per row in a shuffle.
 POSITION = "source_position"
+_ROWS_PER_FILE = 1 << 40
 
 
 def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
@@ -28,20 +31,12 @@ def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet",
     path = table_path(folder, name, fmt)
     if fmt == "parquet":
         df = spark.read.schema(schema).parquet(path)
-        if with_position:
-            df = df.withColumn(POSITION, F.struct(F.col("_metadata.file_path").alias("file"),
-                                                  F.col("_metadata.row_index").alias("row")))
-        return df
+        return add_position(df) if with_position else df
     if fmt == "csv":
         from souk.sources.csv import read_csv
 
         df = read_csv(spark, path, schema)
-        if with_position:
-            # A multi-line CSV file is read whole by one task, so within a file
-            # the partition-ordered id follows row order.
-            df = df.withColumn(POSITION, F.struct(F.col("_metadata.file_path").alias("file"),
-                                                  F.monotonically_increasing_id().alias("row")))
-        return df
+        return add_csv_position(df) if with_position else df
     raise ValueError(f"unsupported format {fmt!r}")
 
 
@@ -56,13 +51,36 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     from souk.sources.csv import read_csv
 
     df = read_csv(spark, path, schema, missing_as_null=False)
-    if with_position:
-        df = df.withColumn(POSITION, F.struct(F.col("_metadata.file_path").alias("file"),
-                                              F.monotonically_increasing_id().alias("row")))
-    return df
+    return add_csv_position(df) if with_position else df
+
+
+def _with_file_rank(df: DataFrame, row: Column) -> DataFrame:
+    """Add ``POSITION`` from the file's rank by path and ``row``.
+
+    The ranks come from the distinct file paths (a partial aggregate leaves
+    one row per file and task) numbered by a window over those few rows; the
+    result is joined back by path, which adaptive execution broadcasts once
+    it has measured how small it is.
+    """
+    tagged = df.withColumn("__file", F.col("_metadata.file_path")).withColumn("__row", row)
+    files = tagged.select("__file").distinct()
+    ranks = files.select("__file", (F.row_number().over(Window.orderBy("__file")) - 1).alias("__rank"))
+    return (
+        tagged.join(ranks, "__file")
+        .withColumn(POSITION, F.col("__rank") * _ROWS_PER_FILE + F.col("__row"))
+        .drop("__file", "__row", "__rank")
+    )
 
 
 def add_position(df: DataFrame) -> DataFrame:
-    """Record file-and-row order of a DataFrame read from Parquet files."""
-    return df.withColumn(POSITION, F.struct(F.col("_metadata.file_path").alias("file"),
-                                            F.col("_metadata.row_index").alias("row")))
+    """Record the table order of a DataFrame read straight from Parquet files."""
+    return _with_file_rank(df, F.col("_metadata.row_index"))
+
+
+def add_csv_position(df: DataFrame) -> DataFrame:
+    """Record the table order of a DataFrame read from multi-line CSV files.
+
+    A multi-line CSV file is read whole by one task, so the low bits of the
+    partition-ordered id count rows within the file.
+    """
+    return _with_file_rank(df, F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1))

@@ -15,12 +15,12 @@ from souk.sources.tables import POSITION
 
 
 def with_position(df):
-    return df.withColumn(POSITION, F.struct(F.lit("f").alias("file"), F.monotonically_increasing_id().alias("row")))
+    return df.withColumn(POSITION, F.monotonically_increasing_id())
 
 
 def sequential_insert(rows, keys):
     """Row-by-row ON CONFLICT DO NOTHING."""
-    seen = {k: set() for k in range(len(keys))}
+    seen = {i: set() for i in range(len(keys))}
     out = []
     for r in rows:
         vals = [r[k] for k in keys]
@@ -146,3 +146,16 @@ def test_cascade_delete_and_refusal(spark):
     summary = spark.createDataFrame([(7,)], "vendor_id long")
     with pytest.raises(loading.DeleteRefused):
         loading.cascade_delete_vendors(tables, [7], summary)
+
+
+@pytest.mark.parametrize("table", ["vendors", "customers"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_insert_ignore_on_the_exports_matches_row_by_row(spark, data_root, table, scale):
+    from souk.plans import jobs
+
+    source = f"{data_root}/{scale}"
+    rows = sorted(jobs.clean(spark, source, table, with_position=True).collect(), key=lambda r: r[POSITION])
+    names = [c for c in rows[0].__fields__ if c != POSITION]
+    expected = sorted(tuple(r[c] for c in names) for r in sequential_insert(rows, ("id", "email")))
+    got = sorted(tuple(r) for r in getattr(jobs, f"insert_ignore_{table}")(spark, source).collect())
+    assert got == expected
