@@ -17,9 +17,17 @@ MISSING_TOKENS = (
 _EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
 
 
+_MISSING_SQL = ", ".join("'" + t + "'" for t in ("",) + MISSING_TOKENS)
+
+
 def null_missing(c: Column | str) -> Column:
-    """NULL for NULL, empty text or an exact missing-value token; else the text."""
-    c = F.col(c) if isinstance(c, str) else c
+    """NULL for NULL, empty text or an exact missing-value token; else the text.
+
+    For a column name the test is one SQL expression (a single call into the
+    JVM); for any other column it is built from column functions.
+    """
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN `{c}` IN ({_MISSING_SQL}) THEN NULL ELSE `{c}` END")
     return F.when((c == "") | c.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 

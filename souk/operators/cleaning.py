@@ -50,7 +50,7 @@ def _text(name: str) -> str:
 def missing_as_null(df: DataFrame) -> DataFrame:
     """Every text column with missing-value tokens turned into NULL."""
     return df.select(*[
-        null_missing(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        null_missing(f.name).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
         for f in df.schema.fields
     ])
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from souk.functions import parse_iso_date
+from souk.functions.times import ISO_DATE_PATTERN
 from souk.schema import SPECS, TableSpec
 from souk.sources.tables import POSITION
 
@@ -54,31 +55,49 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 # -------------------------------------------------------------- violations
 
+def _sql_convert(name: str, source: T.DataType, target: T.DataType) -> str:
+    """``convert`` as Spark SQL text."""
+    col = f"`{name}`"
+    if isinstance(target, T.DateType) and isinstance(source, T.StringType):
+        return f"CASE WHEN {col} RLIKE r'{ISO_DATE_PATTERN}' THEN try_cast({col} AS DATE) END"
+    if source == target:
+        return col
+    return f"try_cast({col} AS {target.simpleString()})"
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _broken_rules(df: DataFrame, spec: TableSpec) -> Column:
-    """An array of (column_name, rule) structs, one per broken rule of a row."""
+    """An array of (column_name, rule) structs, one per broken rule of a row.
+
+    All rules of a table form one SQL expression, evaluated in one pass.
+    """
     present = {f.name: f.dataType for f in df.schema.fields}
     checks = []
 
-    def broken(cond: Column, column: str, rule: str) -> None:
-        checks.append(F.when(cond, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"))))
+    def broken(cond: str, column: str, rule: str) -> None:
+        checks.append(f"CASE WHEN {cond} THEN named_struct('column_name', '{column}', 'rule', '{rule}') END")
 
     for c in spec.columns:
         if c.name not in present:
             continue
-        value = F.col(c.name)
-        converted = convert(value, present[c.name], c.type)
+        value = f"`{c.name}`"
+        converted = _sql_convert(c.name, present[c.name], c.type)
         if not c.nullable:
-            broken(value.isNull(), c.name, "not_null")
-        broken(value.isNotNull() & converted.isNull(), c.name, "type")
+            broken(f"{value} IS NULL", c.name, "not_null")
+        if converted != value:
+            broken(f"{value} IS NOT NULL AND ({converted}) IS NULL", c.name, "type")
         if c.max_length is not None:
-            broken(F.char_length(converted) > c.max_length, c.name, "max_length")
+            broken(f"char_length({converted}) > {c.max_length}", c.name, "max_length")
         if c.minimum is not None:
-            broken(converted < F.lit(c.minimum), c.name, "range")
+            broken(f"({converted}) < {c.minimum}", c.name, "range")
         if c.maximum is not None:
-            broken(converted > F.lit(c.maximum), c.name, "range")
+            broken(f"({converted}) > {c.maximum}", c.name, "range")
         if c.allowed is not None:
-            broken(~converted.isin(*c.allowed), c.name, "allowed")
-    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+            broken(f"({converted}) NOT IN ({', '.join(_sql_text(a) for a in c.allowed)})", c.name, "allowed")
+    return F.expr(f"filter(array({', '.join(checks)}), rule -> rule IS NOT NULL)")
 
 
 def constraint_violations(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -48,7 +48,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
     if not missing_as_null:
         return df
     return df.select(*[
-        null_missing(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        null_missing(f.name).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
         for f in schema.fields
     ])
 
