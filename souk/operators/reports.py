@@ -170,3 +170,26 @@ def daily_sales_summary(orders: DataFrame, order_items: DataFrame, products: Dat
         cents_to_decimal("avg_cents", 10).alias("avg_order_value"),
         "top_category",
     )
+
+
+DAILY_SUMMARY_COLUMNS = ("summary_date", "vendor_id", "total_orders", "total_revenue", "avg_order_value", "top_category")
+
+
+def save_daily_sales_summary(summary: DataFrame, path: str) -> None:
+    """Write the summary partitioned by day, replacing only the days present
+    in ``summary``: a rerun over recomputed days replaces their rows instead
+    of adding to them, and other days stay as they are."""
+    (
+        summary.select(*DAILY_SUMMARY_COLUMNS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("summary_date")
+        .parquet(path)
+    )
+
+
+def read_daily_sales_summary(spark, path: str) -> DataFrame:
+    """The stored summary in its column order."""
+    schema = ("vendor_id bigint, total_orders int, total_revenue decimal(14,2), avg_order_value decimal(10,2), "
+              "top_category string, summary_date date")
+    return spark.read.schema(schema).parquet(path).select(*DAILY_SUMMARY_COLUMNS)

@@ -103,9 +103,14 @@ def orders_per_category(spark: SparkSession, source: str) -> DataFrame:
 
 
 def daily_sales_summary(spark: SparkSession, source: str) -> DataFrame:
-    return reports.daily_sales_summary(
+    """Build the daily sales summary, write it as a table partitioned by day
+    and return the stored rows."""
+    summary = reports.daily_sales_summary(
         clean(spark, source, "orders"), raw(spark, source, "order_items"), clean(spark, source, "products")
     )
+    path = f"{work_dir(spark, 'daily-sales-summary')}"
+    reports.save_daily_sales_summary(summary, path)
+    return reports.read_daily_sales_summary(spark, path)
 
 
 # ----------------------------------------------------------------- dashboard

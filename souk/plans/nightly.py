@@ -1,5 +1,5 @@
-"""Nightly refresh: ETL, warehouse load, quality report and batch reports,
-in that order, over one folder of raw exports.
+"""Nightly refresh: ETL, warehouse load, quality report, batch reports and
+the daily sales summary, in that order, over one folder of raw exports.
 
 Run it as ``python -m souk.plans.nightly --raw RAW --work WORK``; the clean
 tables, warehouse, quality report and report files go under WORK.
@@ -17,7 +17,8 @@ from souk.plans.load import load_all
 from souk.plans.quality_job import run_quality
 from souk.plans.reporting import run_reports
 from souk.schema import CLEAN_SCHEMAS
-from souk.sources.tables import read_table
+from souk.operators.reports import daily_sales_summary, read_daily_sales_summary, save_daily_sales_summary
+from souk.sources.tables import read_raw, read_table
 
 
 def nightly_refresh(spark: SparkSession, raw_dir: str, work: str) -> DataFrame:
@@ -30,6 +31,11 @@ def nightly_refresh(spark: SparkSession, raw_dir: str, work: str) -> DataFrame:
     checks = run_quality(spark, raw_dir, f"{work}/quality_report")
     clean = {t: read_table(spark, clean_dir, t, schema=CLEAN_SCHEMAS[t]) for t in ("orders", "products", "payments")}
     reported = run_reports(spark, clean["orders"], clean["products"], clean["payments"], f"{work}/reports")
+    items = read_raw(spark, raw_dir, "raw_order_items")
+    save_daily_sales_summary(daily_sales_summary(clean["orders"], items, clean["products"]),
+                             f"{warehouse}/daily_sales_summary")
+    summary_rows = read_daily_sales_summary(spark, f"{warehouse}/daily_sales_summary").agg(
+        F.count(F.lit(1)).alias("rows"))
     return (
         audit.select(F.lit("etl").alias("stage"), F.col("table_name").alias("item"),
                      F.lit("cleaned").alias("status"), F.col("rows_after").alias("rows"))
@@ -39,6 +45,8 @@ def nightly_refresh(spark: SparkSession, raw_dir: str, work: str) -> DataFrame:
                                    "status", F.col("offending_rows").alias("rows")))
         .unionByName(reported.select(F.lit("reports").alias("stage"), F.col("report").alias("item"),
                                      F.lit("exported").alias("status"), "rows"))
+        .unionByName(summary_rows.select(F.lit("summary").alias("stage"), F.lit("daily_sales_summary").alias("item"),
+                                         F.lit("written").alias("status"), "rows"))
     )
 
 

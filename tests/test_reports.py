@@ -108,3 +108,18 @@ def test_daily_summary_top_category_and_null_vendor_group(spark):
     assert out[5].avg_order_value == Decimal("15.01")
     assert out[5].top_category == "Books"  # tie 5.00 / 5.00 goes to the smaller name
     assert out[None].top_category is None
+
+
+def test_daily_summary_rerun_replaces_recomputed_days(spark, scratch):
+    from souk.operators.reports import read_daily_sales_summary, save_daily_sales_summary
+
+    schema = ("summary_date date, vendor_id long, total_orders int, total_revenue decimal(14,2), "
+              "avg_order_value decimal(10,2), top_category string")
+    day1, day2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    first = spark.createDataFrame([(day1, 1, 1, Decimal("1.00"), Decimal("1.00"), None),
+                                   (day2, 1, 1, Decimal("2.00"), Decimal("2.00"), None)], schema)
+    save_daily_sales_summary(first, scratch)
+    again = spark.createDataFrame([(day2, 1, 3, Decimal("9.00"), Decimal("3.00"), "Toys")], schema)
+    save_daily_sales_summary(again, scratch)
+    rows = sorted(tuple(r) for r in read_daily_sales_summary(spark, scratch).collect())
+    assert rows == [(day1, 1, 1, Decimal("1.00"), Decimal("1.00"), None), (day2, 1, 3, Decimal("9.00"), Decimal("3.00"), "Toys")]
