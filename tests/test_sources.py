@@ -34,3 +34,21 @@ def test_export_report_is_one_sorted_file(spark, scratch):
     assert lines[0].value == "k,count"
     assert [int(r.value.split(",")[0]) for r in lines[1:]] == list(range(7))
     assert len(spark.read.csv(f"{scratch}/report").inputFiles()) == 1
+
+
+def test_run_query_binds_parameters(spark):
+    import datetime
+
+    from souk.sources.sql import run_query
+
+    orders = spark.createDataFrame(
+        [(1, 7, datetime.datetime(2024, 1, 1, 5)), (2, 7, datetime.datetime(2024, 3, 1)), (3, 8, datetime.datetime(2024, 1, 2))],
+        "id long, vendor_id long, order_date timestamp_ntz",
+    )
+    out = run_query(
+        spark,
+        "SELECT id FROM dash_orders WHERE order_date BETWEEN :start AND :end AND vendor_id = :vendor ORDER BY id",
+        {"dash_orders": orders},
+        {"start": datetime.date(2024, 1, 1), "end": datetime.date(2024, 2, 1), "vendor": 7},
+    )
+    assert [r.id for r in out.collect()] == [1]
