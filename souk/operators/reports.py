@@ -179,8 +179,11 @@ def save_daily_sales_summary(summary: DataFrame, path: str) -> None:
     """Write the summary partitioned by day, replacing only the days present
     in ``summary``: a rerun over recomputed days replaces their rows instead
     of adding to them, and other days stay as they are."""
+    # One task per day writes that day's rows (at most one row per vendor), so
+    # each day folder holds one file instead of one per upstream task.
     (
         summary.select(*DAILY_SUMMARY_COLUMNS)
+        .repartition("summary_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("summary_date")
