@@ -251,19 +251,18 @@ def load_table(incoming: DataFrame, spec: TableSpec, target_path: str, parents:
             return LoadResult(spec.name, "rejected", attempted, 0, 0, violating, "column rules broken")
         stored = read_target(spark, target_path, spec)
         keys = tuple(k[0] for k in spec.unique_keys if len(k) == 1)
-        accepted = insert_ignore(stored, incoming, keys, order)
-        for fk in spec.foreign_keys:
-            parent = parents.get(fk.parent)
-            if parent is None:
-                continue
-            if not missing_parents(accepted, fk.column, parent, fk.parent_column).isEmpty():
-                return LoadResult(spec.name, "rejected", attempted, 0, 0, 0, f"{fk.column} has no parent")
-        rows = conform(accepted, spec).persist()
+        accepted = conform(insert_ignore(stored, incoming, keys, order), spec).persist()
         try:
-            inserted = rows.count()
-            rows.write.mode("append").parquet(target_path)
+            for fk in spec.foreign_keys:
+                parent = parents.get(fk.parent)
+                if parent is None:
+                    continue
+                if not missing_parents(accepted, fk.column, parent, fk.parent_column).isEmpty():
+                    return LoadResult(spec.name, "rejected", attempted, 0, 0, 0, f"{fk.column} has no parent")
+            inserted = accepted.count()
+            accepted.write.mode("append").parquet(target_path)
         finally:
-            rows.unpersist()
+            accepted.unpersist()
         return LoadResult(spec.name, "loaded", attempted, inserted, attempted - inserted, 0)
     finally:
         incoming.unpersist()
