@@ -49,7 +49,9 @@ def dashboard_refresh(spark: SparkSession, tables: dict[str, DataFrame], out_dir
         for name, df in dashboard_panels(cached["vendors"], cached["products"], cached["customers"],
                                          cached["orders"], cached["payments"], start, end, vendor_name).items():
             path = f"{out_dir.rstrip('/')}/{name}"
-            df.coalesce(1).write.mode("overwrite").parquet(path)
+            # Sorted panels keep their order across part files; adaptive
+            # execution merges the small partitions of small panels.
+            df.write.mode("overwrite").parquet(path)
             written.append((name, path))
     finally:
         for v in cached.values():
