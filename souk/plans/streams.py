@@ -30,6 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     p.add_argument("job", choices=("ingest", "live-counts"))
     p.add_argument("--events", default=None, help="folder of recorded order-topic files")
+    p.add_argument("--events-glob", default=None, help="file-name pattern of the topic files in that folder")
     p.add_argument("--kafka", default=None, help="bootstrap servers of the order topic")
     p.add_argument("--topic", default=ORDER_TOPIC)
     p.add_argument("--clean", default=None, help="folder of clean customers, vendors and orders (ingest)")
@@ -39,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--master", default=None)
     args = p.parse_args(argv)
     spark = build_session(f"souk-{args.job}", args.master)
-    source = KafkaTopic(args.kafka, args.topic) if args.kafka else RecordFolder(args.events)
+    source = KafkaTopic(args.kafka, args.topic) if args.kafka else RecordFolder(args.events, args.events_glob)
     if args.job == "live-counts":
         events = read_order_events(spark, source, starting="latest")
         query = emit_counts_to_console(running_vendor_status_counts(events), args.checkpoint)
