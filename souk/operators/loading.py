@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from souk.functions import parse_iso_date
 from souk.functions.times import ISO_DATE_PATTERN
 from souk.schema import SPECS, TableSpec
+from souk.session import checkpoint_root
 from souk.sources.tables import POSITION
 
 
@@ -162,14 +163,6 @@ def _first_on_every_key(rows: DataFrame, keys: tuple[str, ...], order: str) -> D
     return out
 
 
-def _materialize(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` under ``folder`` (in the shared checkpoint root) and read
-    it back: one pass computes it, and later steps start from the stored rows
-    instead of its lineage."""
-    df.write.mode("overwrite").parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
 def insert_ignore(target: DataFrame | None, incoming: DataFrame, keys: tuple[str, ...] = ("id",),
                   order: str = POSITION) -> DataFrame:
     """The rows of ``incoming`` that inserting them one by one in ``order``
@@ -182,9 +175,9 @@ def insert_ignore(target: DataFrame | None, incoming: DataFrame, keys: tuple[str
     certainly accepted, and rows sharing a key with it are certainly
     skipped.  Each round decides at least the earliest undecided row; almost
     all rows are decided in the first, and later rounds only see rows caught
-    in chains of shared keys.  The undecided rows of each round are written
-    to the session's checkpoint folder, which cuts the lineage and lets the
-    next round start from stored rows.
+    in chains of shared keys.  The candidates and each round's undecided
+    rows are checkpointed to the session's shared checkpoint folder (one
+    job each), which cuts the lineage so every round starts from stored rows.
     """
     cand = incoming
     if target is not None:
@@ -193,21 +186,17 @@ def insert_ignore(target: DataFrame | None, incoming: DataFrame, keys: tuple[str
     if len(keys) == 1:
         return _first_on_every_key(cand, keys, order)
 
-    from souk.session import work_dir
-
-    folder = work_dir(incoming.sparkSession, "insert-ignore")
-    cand = _materialize(cand, f"{folder}/round-0")
+    checkpoint_root(incoming.sparkSession)
+    cand = cand.checkpoint()
     accepted: list[DataFrame] = []
-    round_no = 0
     while True:
         winners = _first_on_every_key(cand, keys, order)
         accepted.append(winners)
         rest = cand.join(winners.select(F.col(order).alias("__o")), F.col(order) == F.col("__o"), "left_anti")
         for k in keys:
             rest = _drop_colliding(rest, winners, k)
-        round_no += 1
-        rest = _materialize(rest, f"{folder}/round-{round_no}")
-        if rest.count() == 0:
+        rest = rest.checkpoint()
+        if rest.isEmpty():
             break
         cand = rest
     out = accepted[0]
