@@ -102,6 +102,33 @@ def payment_status_share(payments: DataFrame) -> DataFrame:
     )
 
 
+def payment_method_share(payments: DataFrame) -> DataFrame:
+    """Payments per method text and their share of all payments in percent
+    (half up to two places); NULL method is its own row.  Shows which ways of
+    paying customers use, variants such as ``Upi `` included, so the mix of
+    clean and unclean method values is visible."""
+    counts = payments.groupBy("method").agg(F.count(F.lit(1)).alias("count"))
+    total = F.sum("count").over(Window.partitionBy())
+    share = half_up_quotient(F.col("count") * 100, total, 2).cast("double")
+    return (
+        counts.select("method", "count", share.alias("percentage"))
+        .orderBy(F.desc("count"), F.asc_nulls_last("method"))
+    )
+
+
+def monthly_vendor_revenue(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per vendor and calendar month of the order date,
+    the series behind a per-vendor trend chart.  Undated orders and orders
+    without a vendor are left out; empty months are absent."""
+    return (
+        orders.filter(F.col("order_date").isNotNull() & F.col("vendor_id").isNotNull())
+        .groupBy("vendor_id", F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("total_orders"), revenue_sum().alias("cents"))
+        .orderBy("vendor_id", "year", "month")
+        .select("vendor_id", "year", "month", "total_orders", cents_to_decimal("cents").alias("total_revenue"))
+    )
+
+
 def orders_per_category(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct orders with at least one item in each product category.
 

@@ -98,6 +98,14 @@ def payment_status_share(spark: SparkSession, source: str) -> DataFrame:
     return reports.payment_status_share(clean(spark, source, "payments"))
 
 
+def payment_method_share(spark: SparkSession, source: str) -> DataFrame:
+    return reports.payment_method_share(clean(spark, source, "payments"))
+
+
+def monthly_vendor_revenue(spark: SparkSession, source: str) -> DataFrame:
+    return reports.monthly_vendor_revenue(clean(spark, source, "orders"))
+
+
 def orders_per_category(spark: SparkSession, source: str) -> DataFrame:
     return reports.orders_per_category(raw(spark, source, "order_items"), clean(spark, source, "products"))
 

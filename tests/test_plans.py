@@ -17,7 +17,7 @@ LAZY_QUERIES = [
     "amount_outliers", "quality_report", "top_vendors_by_revenue", "products_per_category", "monthly_sales",
     "avg_order_value_by_vendor", "payment_status_share", "orders_per_category", "constraint_violations",
     "foreign_key_violations", "assign_order_ids", "encode_order_events", "events_to_orders",
-    "rejected_order_events",
+    "rejected_order_events", "payment_method_share", "monthly_vendor_revenue",
 ]
 
 
