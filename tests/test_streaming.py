@@ -125,3 +125,18 @@ def test_replayed_batch_writes_nothing_twice(spark, scratch):
     ingest_batch(records(spark, [message()], 1, 0), 1, 10, customers, vendors, f"{scratch}/out")
     ingest_batch(batch, 0, 10, customers, vendors, f"{scratch}/out")
     assert sorted(r.id for r in ingested_orders(spark, f"{scratch}/out").collect()) == [11, 12, 13]
+
+
+def test_publish_stream_to_record_folder_round_trips(spark, scratch):
+    from souk.streaming.publish import publish_order_stream
+
+    src = f"{scratch}/topic"
+    _write_records(spark, src, [message(order_id=1000002), "{oops", message(order_id=1000003)], 0, 0)
+    messages = ev.encode_order_events(ev.parse_order_events(read_order_events(spark, RecordFolder(src))))
+    query = publish_order_stream(messages, RecordFolder(f"{scratch}/published"), f"{scratch}/cp")
+    query.processAllAvailable()
+    query.stop()
+    published = spark.read.parquet(f"{scratch}/published")
+    back = ev.parse_order_events(published.withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0).cast("long")))
+    assert sorted(r.order_id for r in back.collect()) == ["1000002", "1000003"]
+    assert {r.topic for r in published.collect()} == {"marketplace-orders"}
