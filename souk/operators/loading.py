@@ -138,6 +138,27 @@ def foreign_key_violations(child: DataFrame, table_name: str, column: str, paren
     )
 
 
+def foreign_key_violations_of(child: DataFrame, table_name: str,
+                              keys: list[tuple[str, DataFrame]]) -> DataFrame:
+    """``foreign_key_violations`` for several keys of one child table in one
+    pass over it: each (column, parent) pair is a left join with the
+    parent's distinct ids, and the unmatched non-NULL keys are exploded into
+    violation rows.  A row breaking two keys gives two rows."""
+    joined = child
+    misses = []
+    for i, (column, parent) in enumerate(keys):
+        marker = f"__found_{i}"
+        ids = parent_keys(parent).withColumn(marker, F.lit(True)).withColumnRenamed("__parent_key", f"__key_{i}")
+        joined = joined.join(ids, joined[column] == ids[f"__key_{i}"], "left")
+        misses.append(F.when(F.col(column).isNotNull() & F.col(marker).isNull(),
+                             F.struct(F.lit(column).alias("column_name"),
+                                      F.col(column).cast("long").alias("key_value"))))
+    return (
+        joined.select("id", F.explode(F.filter(F.array(*misses), lambda m: m.isNotNull())).alias("m"))
+        .select(F.lit(table_name).alias("table_name"), "id", "m.column_name", "m.key_value")
+    )
+
+
 # ------------------------------------------------------------ insert ignore
 
 def _drop_colliding(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:

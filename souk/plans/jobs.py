@@ -236,12 +236,10 @@ def foreign_key_violations(spark: SparkSession, source: str) -> DataFrame:
     customers, orders = clean(spark, source, "customers"), clean(spark, source, "orders")
     payments, items = clean(spark, source, "payments"), raw(spark, source, "order_items")
     parts = [
-        loading.foreign_key_violations(products, "products", "vendor_id", vendors),
-        loading.foreign_key_violations(orders, "orders", "customer_id", customers),
-        loading.foreign_key_violations(orders, "orders", "vendor_id", vendors),
-        loading.foreign_key_violations(items, "order_items", "order_id", orders),
-        loading.foreign_key_violations(items, "order_items", "product_id", products),
-        loading.foreign_key_violations(payments, "payments", "order_id", orders),
+        loading.foreign_key_violations_of(products, "products", [("vendor_id", vendors)]),
+        loading.foreign_key_violations_of(orders, "orders", [("customer_id", customers), ("vendor_id", vendors)]),
+        loading.foreign_key_violations_of(items, "order_items", [("order_id", orders), ("product_id", products)]),
+        loading.foreign_key_violations_of(payments, "payments", [("order_id", orders)]),
     ]
     out = parts[0]
     for p in parts[1:]:

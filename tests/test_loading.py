@@ -159,3 +159,12 @@ def test_insert_ignore_on_the_exports_matches_row_by_row(spark, data_root, table
     expected = sorted(tuple(r[c] for c in names) for r in sequential_insert(rows, ("id", "email")))
     got = sorted(tuple(r) for r in getattr(jobs, f"insert_ignore_{table}")(spark, source).collect())
     assert got == expected
+
+
+def test_several_foreign_keys_in_one_pass(spark):
+    child = spark.createDataFrame([(1, 5, 9), (2, None, 1), (3, 6, 2), (3, 6, 2)], "id long, vendor_id long, customer_id long")
+    vendors = spark.createDataFrame([(5,), (5,)], "id long")
+    customers = spark.createDataFrame([(1,), (2,)], "id long")
+    got = sorted(tuple(r) for r in loading.foreign_key_violations_of(
+        child, "orders", [("customer_id", customers), ("vendor_id", vendors)]).collect())
+    assert got == [("orders", 1, "customer_id", 9), ("orders", 3, "vendor_id", 6), ("orders", 3, "vendor_id", 6)]
