@@ -69,11 +69,28 @@ def events_to_orders(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _known(orders: DataFrame, column: str, dimension: DataFrame, marker: str) -> DataFrame:
+    """The ids among ``orders[column]`` that the dimension holds.
+
+    The records' distinct keys (few per micro-batch) are semi-joined against
+    the dimension's ids, so the dimension is only scanned, never shuffled,
+    once adaptive execution sees how small the key set is; the result is at
+    most one row per key in the records.
+    """
+    wanted = orders.select(F.col(column).alias("__k")).filter(F.col("__k").isNotNull()).distinct()
+    return (
+        dimension.select(F.col("id").alias("__k"))
+        .join(wanted, "__k", "left_semi")
+        .distinct()
+        .select(F.col("__k").alias(marker))
+    )
+
+
 def with_reject_reason(orders: DataFrame, customers: DataFrame, vendors: DataFrame) -> DataFrame:
     """Event orders plus ``reason``: NULL for a valid event, else the first
     broken rule.  Each record is judged on its own."""
-    cust = customers.select(F.col("id").alias("__cust")).filter(F.col("__cust").isNotNull()).distinct()
-    vend = vendors.select(F.col("id").alias("__vend")).filter(F.col("__vend").isNotNull()).distinct()
+    cust = _known(orders, "customer_id", customers, "__cust")
+    vend = _known(orders, "vendor_id", vendors, "__vend")
     joined = (
         orders.join(cust, orders["customer_id"] == cust["__cust"], "left")
         .join(vend, F.col("vendor_id") == vend["__vend"], "left")
