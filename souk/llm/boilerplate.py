@@ -21,7 +21,7 @@ def boilerplate_lines(documents: DataFrame, host: str = "source", max_ratio: flo
     """
     pages = documents.select(F.coalesce(F.col(host), F.lit("")).alias("host"), F.col("text"))
     totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    seen = pages.select("host", F.explode(_line_hashes(F.col("text"))).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    seen = pages.select("host", F.explode_outer(_line_hashes(F.col("text"))).alias("line")).where("line is not null").groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
     frequent = seen.join(totals, "host").where(F.col("n") > max_ratio * F.col("pages"))
     return frequent.groupBy("host").agg(F.collect_list("line").alias("lines"))
 

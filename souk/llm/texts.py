@@ -17,8 +17,6 @@ BLOCK = 1 << 19
 """Bytes of text that are hashed together."""
 
 _BASE = 0x9E3779B97F4A7C15
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
 
 
 _tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -68,7 +66,7 @@ def _hash(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     raw = np.frombuffer(data, np.uint8)
     up, down = _powers(max(2 * BLOCK, 1 << len(data).bit_length()))
     gap = np.ones(len(raw) + 2, bool)
-    gap[1:-1] = _SPACE[raw]
+    gap[1:-1] = (raw == 32) | (raw - np.uint8(9) < 5)
     edges = np.flatnonzero(gap[1:] != gap[:-1])
     first, end = edges[::2], edges[1::2]
     sums = np.zeros(len(raw) + 1, np.uint64)
