@@ -32,8 +32,9 @@ def round_cents(c: Column | str) -> Column:
 
 
 def to_cents(c: Column | str) -> Column:
-    """Whole cents of an amount already rounded to two places, as a long."""
-    return F.rint(_col(c) * 100).cast("long")
+    """Whole cents of an amount already rounded to two places, as a decimal
+    that holds every amount of ``decimal(22,2)``."""
+    return F.rint(_col(c) * 100).cast("decimal(22,0)")
 
 
 def truncate_to_int(c: Column | str) -> Column:

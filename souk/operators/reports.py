@@ -1,7 +1,6 @@
 """The standard batch reports over cleaned tables.
 
-Money is summed exactly as whole cents in a long (a cheap, exact partial
-aggregate) and shown as ``decimal(22,2)``.  Every ranking has a tie-breaker so
+Money is summed exactly as whole cents in a decimal and shown as ``decimal(22,2)``.  Every ranking has a tie-breaker so
 results do not depend on partitioning.  No report filters on status: a
 cancelled order still counts as revenue.
 """
@@ -15,7 +14,7 @@ from souk.functions import to_cents
 
 
 def cents_to_decimal(cents: Column | str, precision: int = 22) -> Column:
-    """A long number of cents as ``decimal(precision, 2)``, exactly."""
+    """A whole number of cents as ``decimal(precision, 2)``, exactly."""
     c = F.col(cents) if isinstance(cents, str) else cents
     return (c.cast(f"decimal({precision},0)") / 100).cast(f"decimal({precision},2)")
 

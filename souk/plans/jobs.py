@@ -310,7 +310,11 @@ def assign_order_ids(spark: SparkSession, source: str) -> DataFrame:
 # ----------------------------------------------------------------- streaming
 
 def _event_source(source: str) -> RecordFolder:
-    return RecordFolder(source, file_glob="order_events.parquet")
+    """The recorded topic, one file or a folder of part files.
+
+    The pattern in the path makes Spark look it up either way; without one, a
+    stream takes only a folder."""
+    return RecordFolder(f"{source}/order_events.parque[t]")
 
 
 def _parsed_table(spark: SparkSession, source: str) -> DataFrame:
@@ -372,9 +376,8 @@ def ingest_order_stream(spark: SparkSession, source: str) -> DataFrame:
 def monthly_sales_after_ingest(spark: SparkSession, source: str) -> DataFrame:
     """Monthly sales over the clean orders plus the orders streamed in."""
     out = _run_ingestion(spark, source)
-    streamed = ingest.ingested_orders(spark, out).withColumn("total_amount", F.col("total_amount").cast("double"))
     base = spark.read.schema(CLEAN_SCHEMAS["orders"]).parquet(f"{out}/clean/orders")
-    return reports.monthly_sales(base.unionByName(streamed))
+    return reports.monthly_sales(ingest.all_orders(base, out))
 
 
 def live_vendor_status_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -382,7 +385,7 @@ def live_vendor_status_counts(spark: SparkSession, source: str) -> DataFrame:
     out = work_dir(spark, "live-counts")
     counts = live_counts.running_vendor_status_counts(read_order_events(spark, _event_source(source)))
     live_counts.emit_counts_to_folder(counts, f"{out}/counts", f"{out}/checkpoint", available_now=True).awaitTermination()
-    return spark.read.parquet(f"{out}/counts").orderBy("vendor_id", "status")
+    return live_counts.latest_counts(spark, f"{out}/counts").orderBy("vendor_id", "status")
 
 
 def publish_order_events(spark: SparkSession, source: str) -> DataFrame:

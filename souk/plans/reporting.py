@@ -18,7 +18,7 @@ from souk.sources.csv import export_report
 
 REPORT_FILES = {
     "top_vendors_by_revenue": "top10_vendors_revenue",
-    "products_per_category": "orders_per_category",
+    "products_per_category": "products_per_category",
     "monthly_sales": "monthly_sales",
     "avg_order_value_by_vendor": "avg_order_per_vendor",
     "payment_status_share": "payment_status",

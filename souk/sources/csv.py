@@ -62,10 +62,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 def export_report(df: DataFrame, path: str, preview_rows: int = 0) -> None:
     """Save a small, already sorted report as one CSV file with a header.
 
-    A sorted DataFrame is range-partitioned in order, so merging its
-    partitions into one keeps the order.  ``preview_rows`` prints the first
+    Rows are numbered in their order and sorted again by that number in the
+    one task that writes them.  ``preview_rows`` prints the first
     rows to the console first.
     """
     if preview_rows:
         df.show(preview_rows, truncate=False)
-    df.coalesce(1).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    numbered = df.withColumn("__order", F.monotonically_increasing_id())
+    ordered = numbered.repartition(1).sortWithinPartitions("__order").drop("__order")
+    ordered.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from souk.functions import parse_iso_timestamp
 from souk.schema import ORDER_EVENT_PAYLOAD, ORDER_STATUSES
@@ -20,9 +21,14 @@ def parse_order_events(records: DataFrame) -> DataFrame:
     """Records -> (partition, offset, broker_time) and the seven payload
     fields.  A field that is missing, JSON null or of the wrong type is NULL;
     a value that is not one JSON object gives NULL in all seven."""
-    payload = F.from_json(F.col("value").cast("string"), ORDER_EVENT_PAYLOAD, {"mode": "PERMISSIVE"})
+    # Read as the only element of an array, text after or beside the object shows.
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    wrapped = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
+    payloads = F.from_json(wrapped, T.ArrayType(ORDER_EVENT_PAYLOAD), options)
     return records.select(
-        "partition", "offset", F.col("timestamp").alias("broker_time"), payload.alias("p")
+        "partition", "offset", F.col("timestamp").alias("broker_time"), payloads.alias("ps")
+    ).select(
+        "partition", "offset", "broker_time", F.when(F.size("ps") == 1, F.get("ps", F.lit(0))).alias("p")
     ).select(
         "partition", "offset", "broker_time",
         F.col("p.order_id").alias("order_id"),
@@ -38,7 +44,8 @@ def parse_order_events(records: DataFrame) -> DataFrame:
 def encode_order_events(parsed: DataFrame) -> DataFrame:
     """Complete, well-timed parsed events -> (partition, offset, value) where
     value is one JSON object with the seven fields; ids and amount are JSON
-    numbers and the time keeps its microseconds."""
+    numbers and the time keeps its microseconds.  An order id that isn't a plain
+    integer (``A-17``, ``007``) stays text, so every id reads back unchanged."""
     ts = parse_iso_timestamp("event_time")
     complete = parsed.filter(
         F.col("order_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("vendor_id").isNotNull()
@@ -46,12 +53,12 @@ def encode_order_events(parsed: DataFrame) -> DataFrame:
         & ts.isNotNull()
     )
     message = F.struct(
-        F.col("order_id").try_cast("decimal(38,0)").alias("order_id"),
-        "customer_id", "vendor_id", "product_id", "amount",
+        "order_id", "customer_id", "vendor_id", "product_id", "amount",
         F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
         "status",
     )
-    return complete.select("partition", "offset", F.to_json(message).alias("value"))
+    plain_id = F.regexp_replace(F.to_json(message), r'^\{"order_id":"(0|-?[1-9][0-9]*)"', '{"order_id":$1')
+    return complete.select("partition", "offset", plain_id.alias("value"))
 
 
 def events_to_orders(parsed: DataFrame) -> DataFrame:
@@ -96,6 +103,7 @@ def with_reject_reason(orders: DataFrame, customers: DataFrame, vendors: DataFra
         .join(vend, F.col("vendor_id") == vend["__vend"], "left")
     )
     reason = F.coalesce(
+        F.when(F.col("partition").isNull() | F.col("offset").isNull(), F.lit("missing position in the topic")),
         F.when(F.col("customer_id").isNull() & F.col("vendor_id").isNull() & F.col("status").isNull()
                & F.col("order_date").isNull() & F.col("total_amount").isNull(), F.lit("malformed or empty payload")),
         F.when(F.col("customer_id").isNull(), F.lit("missing customer_id")),

@@ -13,6 +13,8 @@ from it without scanning what was ingested before.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,11 +76,8 @@ def _id_floor(spark: SparkSession, marks_out: str, batch_id: int, base_max: int)
 
 
 def _replace_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH).parquet(path)
-    )
+    """Write a micro-batch's folder; an empty result replaces earlier rows as well."""
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, base_max: int, customers: DataFrame, vendors: DataFrame,
@@ -111,19 +110,30 @@ def stored_max_id(orders: DataFrame) -> int:
     return int(orders.agg(F.coalesce(F.max("id"), F.lit(0).cast("long"))).first()[0])
 
 
-def start_ingestion(events: DataFrame, base_orders: DataFrame, customers: DataFrame, vendors: DataFrame,
+Table = DataFrame | Callable[[], DataFrame]
+
+
+def _opened(table: Table) -> DataFrame:
+    return table if isinstance(table, DataFrame) else table()
+
+
+def start_ingestion(events: DataFrame, base_orders: DataFrame, customers: Table, vendors: Table,
                     out: str, checkpoint: str, available_now: bool = False,
                     interval: str | None = None) -> StreamingQuery:
     """Start the ingestion query over a stream of order-event records.
 
     The stored orders' largest id is read once when the query starts; the
-    stored table itself is never appended to (new orders go under ``out``).
+    new orders go under ``out``, and ``all_orders`` is the table of both.
+
+    ``customers`` and ``vendors`` may be functions that open the tables.  They
+    are then opened for every micro-batch, so a query that runs for weeks accepts
+    new customers and goes on after a table was replaced.
     """
     base_max = stored_max_id(base_orders)
     prepare_output(events.sparkSession, out)
     writer = (
         events.writeStream.foreachBatch(
-            lambda batch, batch_id: ingest_batch(batch, batch_id, base_max, customers, vendors, out)
+            lambda batch, batch_id: ingest_batch(batch, batch_id, base_max, _opened(customers), _opened(vendors), out)
         )
         .option("checkpointLocation", checkpoint)
     )
@@ -139,5 +149,12 @@ def ingested_orders(spark: SparkSession, out: str) -> DataFrame:
     return _read(spark, f"{out}/orders", INGESTED_SCHEMA).select(*ORDER_COLUMNS)
 
 
+def all_orders(stored: DataFrame, out: str) -> DataFrame:
+    """The stored orders together with those ingested under ``out``, in the
+    stored table's columns and types; what every report should read."""
+    new = ingested_orders(stored.sparkSession, out)
+    return stored.unionByName(new.select(*[F.col(f.name).cast(f.dataType) for f in stored.schema]))
+
+
 def ingestion_rejects(spark: SparkSession, out: str) -> DataFrame:
     return _read(spark, f"{out}/rejects", REJECT_SCHEMA).select("partition", "offset", "reason")

@@ -9,7 +9,7 @@ restarted query continues its counts.  The state holds one row per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +17,7 @@ from souk.streaming.events import parse_order_events
 
 TRIGGER_INTERVAL = "5 seconds"
 CONSOLE_ROWS = 20
+SLOTS = 8
 
 
 def running_vendor_status_counts(events: DataFrame) -> DataFrame:
@@ -44,11 +45,16 @@ def emit_counts_to_console(counts: DataFrame, checkpoint: str, interval: str = T
 
 def emit_counts_to_folder(counts: DataFrame, folder: str, checkpoint: str, available_now: bool = False,
                           interval: str = TRIGGER_INTERVAL) -> StreamingQuery:
-    """Write the complete counts after every trigger to ``folder`` (replacing
-    the previous snapshot), for dashboards that poll a table."""
+    """Write the complete counts after every trigger below ``folder``, for
+    dashboards that poll a table with ``latest_counts``.
+
+    Snapshots take turns in ``SLOTS`` subfolders, so the latest ones stay
+    readable while the oldest is replaced.
+    """
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(folder)
+        numbered = batch.withColumn("snapshot", F.lit(batch_id).cast("long"))
+        numbered.write.mode("overwrite").parquet(f"{folder}/slot={batch_id % SLOTS}")
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -57,3 +63,10 @@ def emit_counts_to_folder(counts: DataFrame, folder: str, checkpoint: str, avail
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
+
+
+def latest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest snapshot below ``folder``: (vendor_id, status, count)."""
+    snapshots = spark.read.parquet(folder)
+    newest = snapshots.agg(F.max("snapshot")).first()[0]
+    return snapshots.where(F.col("snapshot").eqNullSafe(F.lit(newest))).select("vendor_id", "status", "count")

@@ -17,10 +17,17 @@ PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3"}
 
 
 def _as_records(messages: DataFrame, topic: str) -> DataFrame:
+    """Messages as topic records with a position.
+
+    A record's partition is the task that writes it.  Its offset is the time of
+    the append in milliseconds, times 2**21, plus its row in the task, so later
+    appends get larger offsets.
+    """
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     return messages.select(
         F.lit(topic).alias("topic"),
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("long").alias("offset"),
+        F.spark_partition_id().alias("partition"),
+        (F.shiftleft(F.unix_millis(F.current_timestamp()), 21) + row).alias("offset"),
         F.localtimestamp().alias("timestamp"),
         F.col("value").cast("binary").alias("value"),
     )
@@ -39,7 +46,8 @@ def publish_order_events(messages: DataFrame, sink: KafkaTopic | RecordFolder) -
 
 
 def publish_order_stream(messages: DataFrame, sink: KafkaTopic | RecordFolder, checkpoint: str) -> StreamingQuery:
-    """Publish a stream of messages continuously."""
+    """Publish a stream of messages continuously, each at least once: a
+    micro-batch that is repeated after a failure is appended again."""
     if isinstance(sink, KafkaTopic):
         writer = messages.select(F.col("value").cast("binary").alias("value")).writeStream.format("kafka")
         writer = writer.option("kafka.bootstrap.servers", sink.bootstrap_servers).option("topic", sink.topic)
@@ -47,6 +55,6 @@ def publish_order_stream(messages: DataFrame, sink: KafkaTopic | RecordFolder, c
             writer = writer.option(k, v)
         return writer.option("checkpointLocation", checkpoint).start()
     return (
-        _as_records(messages, ORDER_TOPIC).writeStream.format("parquet")
-        .option("path", sink.path).option("checkpointLocation", checkpoint).start()
+        messages.writeStream.foreachBatch(lambda batch, _: publish_order_events(batch, sink))
+        .option("checkpointLocation", checkpoint).start()
     )

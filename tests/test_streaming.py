@@ -5,15 +5,20 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tempfile
 from decimal import Decimal
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from souk.operators import reports
+from souk.plans import jobs
 from souk.schema import CLEAN_SCHEMAS, ORDER_EVENT_RECORD
 from souk.sources.events import RecordFolder, read_order_events
 from souk.streaming import events as ev
-from souk.streaming.ingest import ingest_batch, ingested_orders, ingestion_rejects, prepare_output, start_ingestion
-from souk.streaming.live_counts import emit_counts_to_folder, running_vendor_status_counts
+from souk.streaming.ingest import all_orders, ingest_batch, ingested_orders, ingestion_rejects, prepare_output, start_ingestion
+from souk.streaming.live_counts import emit_counts_to_folder, latest_counts, running_vendor_status_counts
 
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
 
@@ -86,7 +91,7 @@ def test_live_counts_over_two_batches(spark, scratch):
     _write_records(spark, src, [message(vendor_id=5, status="shipped"), "{oops"], 0, 2)
     counts = running_vendor_status_counts(read_order_events(spark, RecordFolder(src, max_files_per_trigger=1)))
     emit_counts_to_folder(counts, f"{scratch}/out", f"{scratch}/cp", available_now=True).awaitTermination()
-    got = sorted((r.vendor_id or 0, r.status or "", r["count"]) for r in spark.read.parquet(f"{scratch}/out").collect())
+    got = sorted((r.vendor_id or 0, r.status or "", r["count"]) for r in latest_counts(spark, f"{scratch}/out").collect())
     assert got == [(0, "", 2), (5, "shipped", 2)]
 
 
@@ -140,3 +145,76 @@ def test_publish_stream_to_record_folder_round_trips(spark, scratch):
     back = ev.parse_order_events(published.withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0).cast("long")))
     assert sorted(r.order_id for r in back.collect()) == ["1000002", "1000003"]
     assert {r.topic for r in published.collect()} == {"marketplace-orders"}
+
+
+@pytest.mark.parametrize("name", [
+    "parse_order_events", "events_to_orders", "encode_order_events", "rejected_order_events",
+    "assign_order_ids", "publish_order_events", "ingest_order_stream", "live_vendor_status_counts",
+    "monthly_sales_after_ingest",
+])
+def test_topic_of_part_files_gives_the_same_rows(spark, small, split_topic, name):
+    query = getattr(jobs, name)
+    assert query(spark, split_topic).count() == query(spark, small).count() > 0
+
+
+@pytest.fixture(scope="module")
+def split_topic(spark, small):
+    folder = tempfile.mkdtemp(prefix="souk-topic-")
+    for path in Path(small).iterdir():
+        if path.name.startswith("raw_"):
+            (Path(folder) / path.name).symlink_to(path)
+    spark.read.parquet(f"{small}/order_events.parquet").repartition(3).write.parquet(f"{folder}/order_events.parquet")
+    return folder
+
+
+def test_published_events_are_ingested_exactly_once(spark, scratch):
+    from souk.streaming.publish import publish_order_events
+
+    base, customers, vendors = _reference(spark)
+    topic = RecordFolder(f"{scratch}/published")
+    for order_ids in ((1000001, 1000002), (1000003,)):
+        rows = records(spark, [message(order_id=x) for x in order_ids])
+        publish_order_events(ev.encode_order_events(ev.parse_order_events(rows)), topic)
+    start_ingestion(read_order_events(spark, topic), base, lambda: customers, lambda: vendors,
+                    f"{scratch}/out", f"{scratch}/cp", available_now=True).awaitTermination()
+    assert sorted(r.id for r in ingested_orders(spark, f"{scratch}/out").collect()) == [11, 12, 13]
+    assert ingestion_rejects(spark, f"{scratch}/out").count() == 0
+    assert all_orders(base, f"{scratch}/out").count() == 4
+
+
+def test_record_without_position_is_rejected(spark, scratch):
+    base, customers, vendors = _reference(spark)
+    batch = records(spark, [message()]).withColumn("offset", F.lit(None).cast("long"))
+    prepare_output(spark, f"{scratch}/out")
+    ingest_batch(batch, 0, 10, customers, vendors, f"{scratch}/out")
+    assert [r.reason for r in ingestion_rejects(spark, f"{scratch}/out").collect()] == ["missing position in the topic"]
+
+
+def test_replay_after_a_new_customer_moves_the_record(spark, scratch):
+    base, customers, vendors = _reference(spark)
+    batch = records(spark, [message()])
+    prepare_output(spark, f"{scratch}/out")
+    ingest_batch(batch, 0, 10, customers.limit(0), vendors, f"{scratch}/out")
+    assert ingestion_rejects(spark, f"{scratch}/out").count() == 1
+    ingest_batch(batch, 0, 10, customers, vendors, f"{scratch}/out")
+    assert ingestion_rejects(spark, f"{scratch}/out").count() == 0
+    assert ingested_orders(spark, f"{scratch}/out").count() == 1
+
+
+def test_only_a_single_json_object_is_read(spark):
+    # deliberately malformed values, made up for the test
+    bad = ["{'order_id': 1}", '{"order_id": 1} more', '{"order_id": 1}{"order_id": 2}', '{"order_id": 1, "amount": NaN}']
+    rows = ev.parse_order_events(records(spark, bad)).collect()
+    assert len(rows) == 4 and all(r.order_id is None and r.amount is None for r in rows)
+
+
+@pytest.mark.parametrize("order_id", ["A-17", "1.5", "007", "1000001"])
+def test_order_ids_read_back_unchanged(spark, order_id):
+    parsed = ev.parse_order_events(records(spark, [message()])).withColumn("order_id", F.lit(order_id))
+    encoded = ev.encode_order_events(parsed).withColumn("timestamp", F.localtimestamp())
+    assert ev.parse_order_events(encoded).first().order_id == order_id
+
+
+def test_very_large_amounts_are_summed_exactly(spark):
+    rows = spark.createDataFrame([(1, 1, 1, T0, "pending", 1e17, 1, 2024)] * 2, CLEAN_SCHEMAS["orders"])
+    assert int(reports.monthly_sales(rows).first().total_revenue) == 2 * 10**17
