@@ -6,8 +6,8 @@ signatures that differ in at most 17 values have a chunk with at most one
 difference, so each chunk is indexed five times, once for each value that may
 differ.  Documents that meet under a key are compared on their full shingle
 sets: first each with the least id under the key, which settles whole groups of
-copies with one comparison a document, and then those that are still apart
-with all others under their key, block by block.
+copies with one comparison a document, and then groups that are still apart
+although they share a key, block by block.
 """
 
 from __future__ import annotations
@@ -23,9 +23,7 @@ from souk.llm.storage import stored
 from souk.llm.texts import Words, groups, mix, words
 
 CHUNKS, CHUNK = 9, 5
-FURTHEST = 22
-"""Differing values of 45 beyond which a similarity of 0.8 is out of the question."""
-BLOCK_IDS = 1024
+BLOCK_IDS = 256
 _ODD = mix(np.arange(1, CHUNKS * CHUNK + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -141,51 +139,70 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     met = stored(keys.join(hubs, "key").where("id <> a").select("a", F.col("id").alias("b")).distinct(), "pairs")
     links = _linked(source, met, width, percent)
     grouped = components(links)
-    missed = _unmet(keys, classes, grouped)
+    missed = _links_between_groups(source, met, grouped, width, percent)
     if not missed.isEmpty():
-        links = links.unionByName(_linked(source, missed, width, percent))
-        grouped = components(links)
+        grouped = components(links.unionByName(missed))
     of_class = classes.join(grouped, "id", "left").select(*content, F.coalesce("component", "id").alias("component"))
     joined = signed.join(of_class, content, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs from two blocks that are in different groups and differ in few values."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            apart, others = ([np.array([x[k] for x in row[side]]) for k in ("id", "component")] + [np.frombuffer(b"".join(x["signature"] for x in row[side]), np.uint16).reshape(len(row[side]), -1)] for side in ("apart", "others"))
-            found = []
-            for i, component, signature in zip(*apart, strict=True):
-                close = ((others[2] != signature).sum(1) <= FURTHEST) & (others[1] != component)
-                found += [(min(i, j), max(i, j)) for j in others[0][close]]
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
-
-
-def _unmet(keys: DataFrame, classes: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share a key, are in different groups so far, and whose
-    signatures differ in at most ``FURTHEST`` values.
-
-    Only keys of three or more ids in several groups have such pairs.  Their ids
-    outside the key's largest group meet all its ids in blocks of about
-    ``BLOCK_IDS``, so no task holds a whole key.
+def _links_of_blocks(percent: int):
+    """Links from each id of one block to the other's groups, one for each group."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                others = [np.frombuffer(x["shingles"], np.uint64) for x in row["others"]]
+                groups_of = np.array([x["component"] for x in row["others"]])
+                sizes = np.array([len(x) for x in others])
+                every, starts = np.concatenate(others), np.concatenate(([0], np.cumsum(sizes)[:-1]))
+                found = []
+                for x in row["ids"]:
+                    if (groups_of == x["component"]).all():
+                        continue
+                    own = np.frombuffer(x["shingles"], np.uint64)
+                    at = np.minimum(np.searchsorted(own, every), len(own) - 1)
+                    common = np.add.reduceat((own[at] == every).astype(np.int64), starts)
+                    near = np.flatnonzero((100 * common >= percent * (sizes + len(own) - common)) & (groups_of != x["component"]))
+                    found += [(x["id"], row["others"][near[k]]["id"]) for k in np.unique(groups_of[near], return_index=True)[1]]
+                yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return run
+
+
+def _links_between_groups(source: DataFrame, met: DataFrame, grouped: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between groups whose texts met under a key but hold no link so far.
+
+    All ids under a key met its least id, so ids that share a key are in one
+    family: a component of the meetings.  Families of several groups are cut into
+    blocks of about ``BLOCK_IDS`` ids, and every two blocks are compared by one
+    task, which returns links only.
     """
-    placed = keys.join(grouped, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-    mixed = parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("ids"), F.count("*").alias("parts")).where("parts > 1 and ids > 2")
-    held = placed.join(mixed, "key").join(classes.select("id", "signature"), "id")
-    block = F.pmod(F.hash("id"), F.ceil(F.col("ids") / BLOCK_IDS).cast("int"))
-    row = F.struct("id", "component", "signature")
-    others = held.groupBy("key", block.alias("block")).agg(F.collect_list(row).alias("others"))
-    apart = held.where("component <> largest").groupBy("key", block.alias("part")).agg(F.collect_list(row).alias("apart"))
-    return stored(apart.join(others, "key").select("apart", "others").mapInArrow(_near, "a long, b long").distinct(), "pairs")
+    family = components(met).withColumnRenamed("component", "family")
+    placed = family.join(grouped, "id", "left").select("id", "family", F.coalesce("component", "id").alias("component"))
+    parts = placed.groupBy("family", "component").agg(F.count("*").alias("n"))
+    open_families = parts.groupBy("family").agg(F.count("*").alias("parts"), F.sum("n").alias("size")).where("parts > 1 and size > 2")
+    held = stored(placed.join(open_families.select("family", "size"), "family"), "families")
+    sets = _sets_of(source, held.select(F.col("id").alias("doc_id")), width)
+    block = F.pmod(F.hash("id"), F.ceil(F.col("size") / BLOCK_IDS).cast("int"))
+    blocks = stored(held.join(sets, "id").groupBy("family", block.alias("block")).agg(F.collect_list(F.struct("id", "component", "shingles")).alias("ids")), "blocks")
+    others = blocks.select("family", F.col("block").alias("other"), F.col("ids").alias("others"))
+    both = blocks.join(others, "family").where("block <= other").select("ids", "others")
+    return stored(both.mapInArrow(_links_of_blocks(percent), "a long, b long"), "links")
+
+
+def _sets_of(source: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """(id, shingles): the full shingle sets of some documents."""
+    sets = source.join(ids, "doc_id", "left_semi").mapInArrow(_full_sets(width), "id long, shingles binary")
+    return stored(sets.dropDuplicates(["id"]), "shingle-sets")
 
 
 def _linked(source: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = stored(source.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets(width), "id long, shingles binary"), "shingle-sets")
+    sets = _sets_of(source, wanted, width)
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     return stored(pairs.join(left, "a").join(right, "b").mapInArrow(_confirm(percent), "a long, b long"), "links")
