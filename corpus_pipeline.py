@@ -32,10 +32,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source: str) -> D
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop each source's boilerplate lines; texts of nothing else go."""
-    cleaned = boilerplate.drop_boilerplate(docs).where((F.trim("text") != "") | (F.col("dropped_lines") == 0))
-    changed = F.when(F.col("dropped_lines") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", changed).select(docs.columns)
+    """Drop each source's boilerplate lines.
+
+    A text of nothing else is a copy of a whole page.  It stays as it was, so
+    that the next stage keeps one of the copies."""
+    cleaned = boilerplate.drop_boilerplate(docs.withColumn("_whole", F.col("text")))
+    changed = (F.col("dropped_lines") > 0) & F.col("text").rlike(r"\S")
+    return cleaned.select(*[
+        F.when(changed, F.col("text")).otherwise(F.col("_whole")).alias(c) if c == "text"
+        else F.when(changed, F.length("text").cast(docs.schema[c].dataType)).otherwise(F.col(c)).alias(c) if c == "n_chars"
+        else F.col(c)
+        for c in docs.columns
+    ])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

@@ -12,3 +12,10 @@ def test_stages_keep_clean_documents(spark, small):
         docs = stage(spark, docs, small)
         assert docs.columns == columns
     assert 0.7 * before < docs.count() < before
+
+
+def test_copies_of_a_whole_page_survive_boilerplate_removal(spark):
+    rows = [(i, "same page\nall over", "en", "s", 18) for i in range(5)] + [(9, "same page\nown words", "en", "s", 19)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_boilerplate(spark, docs, "").collect()}
+    assert found[0] == ("same page\nall over", 18) and found[9] == ("own words", 9) and len(found) == 6
