@@ -10,6 +10,9 @@ each length; every piece then finds its place from its rank, in parallel.
 
 from __future__ import annotations
 
+import json
+import os
+import unicodedata
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -23,22 +26,59 @@ from pyspark.sql import functions as F
 from souk.llm.storage import stored
 from souk.llm.texts import groups
 
-KEPT_WORDS = 300_000
+KEPT_WORDS = 600_000
 """Words whose ids a task remembers before it starts afresh."""
+PROBE = "Plain words, naïve größe; ça señor: слово! Why?"
+
+
+def _plain(word: str) -> str | None:
+    """A word of letters and closing marks, in lower case and with a space
+    between the two; None for any other word.
+
+    Letters beyond ASCII must be Latin, Greek or Cyrillic, small and composed,
+    so that no rule of lower-casing or composition can change them.
+    """
+    stem = word.rstrip(".,;:!?")
+    if not stem.isalpha():
+        return None
+    if stem.isascii():
+        stem = stem.lower()
+    elif max(stem) >= "\u0530" or stem != stem.lower() or not unicodedata.is_normalized("NFC", stem):
+        return None
+    return f"{stem} {word[len(stem):]}" if len(stem) < len(word) else stem
 
 
 class WordIds:
     """Token ids of whole texts, for a tokenizer that never joins words.
 
-    Its tokens end at white space, so each distinct word is encoded once.
+    Its tokens end at white space, so each distinct word is encoded once.  If
+    the tokenizer ignores case and parts letters from marks, plain words skip its
+    costly normalisation and go to its vocabulary many at a time.
     """
 
     def __init__(self, tokenizer: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.direct = Tokenizer(self.tokenizer.model)
+        self.direct.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        mark = json.loads(tokenizer)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if mark and token.endswith(mark)]] = True
+        probe = PROBE.split()
+        self.has_plain = bool(mark) and self._encode_plain([_plain(x) or x for x in probe])[0].tolist() == [i for x in self._encode_each(probe) for i in x]
         self.clear()
 
+    def _encode_each(self, words: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and how many each has; a word is one or two parts."""
+        ids = np.array(self.direct.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        parts = np.cumsum([1 + (" " in x) for x in words])
+        return ids, np.diff(np.flatnonzero(self.closes[ids])[parts - 1], prepend=-1)
+
     def clear(self) -> None:
         self.numbers = {b" ": 0}  # stands for the end of a text, id 0
         self.ids, self.ends = np.zeros(1, np.uint32), np.array([0, 1])
@@ -53,20 +93,33 @@ class WordIds:
             words += (text or b"").split()
             words.append(b" ")
             ends.append(len(words))
-        new = list(set(words) - self.numbers.keys())
-        if new:
-            found = [x.ids for x in self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in new], add_special_tokens=False)]
-            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
-            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(x) for x in found])))
-            self.ids = np.concatenate((self.ids, np.fromiter((i for x in found for i in x), np.uint32)))
+        plain, other = {}, []
+        for word in set(words) - self.numbers.keys():
+            text = word.decode("utf-8", "replace")
+            simple = _plain(text) if self.has_plain else None
+            if simple:
+                plain[word] = simple
+            else:
+                other.append((word, text))
+        if plain:
+            self._remember(list(plain), *self._encode_plain(list(plain.values())))
+        if other:
+            found = self._encode_each([text for _, text in other])
+            self._remember([word for word, _ in other], np.fromiter((i for x in found for i in x), np.uint32), np.array([len(x) for x in found]))
         at = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
         sizes = self.ends[at + 1] - self.ends[at]
         total = np.cumsum(sizes)
         return self.ids[np.repeat(self.ends[at] - total + sizes, sizes) + np.arange(total[-1])], np.concatenate(([0], total[np.array(ends) - 1]))
 
+    def _remember(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words)), strict=True))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
+        self.ids = np.concatenate((self.ids, ids))
+
 
 def _cut(tokenizer: str, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already share the machine's cores
         encoder, shard = WordIds(tokenizer), TaskContext.get().partitionId()
         placed = np.zeros(size + 1, np.int64)
         for batch in groups(batches):
