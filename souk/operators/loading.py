@@ -16,6 +16,7 @@ are checked here, table-wide, before one append:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -346,33 +347,50 @@ class DeleteRefused(RuntimeError):
     """A delete that would orphan rows of a table without cascading keys."""
 
 
-def cascade_delete_vendors(tables: dict[str, DataFrame], vendor_ids: list[int],
-                           summary: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The tables with the given vendors and everything depending on them
-    removed: their products and orders, order items of removed orders or
-    products, and payments of removed orders.  Customers stay.
+def _rows_with(df: DataFrame, column: str, keys: list[int] | DataFrame, keep: bool) -> DataFrame:
+    """The rows whose ``column`` is among ``keys``, or with ``keep`` all others."""
+    if isinstance(keys, DataFrame):
+        return df.join(keys, df[column] == keys["__k"], "left_anti" if keep else "left_semi")
+    found = F.coalesce(F.col(column).isin(*keys), F.lit(False))
+    return df.filter(~found if keep else found)
+
 
-    Refused while the daily summary (which does not cascade) still has a row
-    for one of the vendors.
+def cascade_delete(tables: dict[str, DataFrame], name: str, ids: list[int]) -> dict[str, DataFrame]:
+    """``tables`` without the rows of table ``name`` that have the given ids,
+    and without all rows that depend on them by the foreign keys of ``SPECS``.
+
+    A key that does not cascade (the daily summary's vendor) refuses the
+    delete while a row still refers to a deleted one.  NULL keys refer to
+    nothing.
     """
-    if summary is not None and not summary.filter(F.col("vendor_id").isin(*vendor_ids)).isEmpty():
-        raise DeleteRefused("daily_sales_summary still references a vendor to delete")
-    gone_orders = tables["orders"].filter(F.col("vendor_id").isin(*vendor_ids)).select(F.col("id").alias("__k")).distinct()
-    gone_products = tables["products"].filter(F.col("vendor_id").isin(*vendor_ids)).select(F.col("id").alias("__k")).distinct()
-
-    def without(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-        return df.join(keys, df[column] == keys["__k"], "left_anti")
-
-    keep_vendor = ~F.coalesce(F.col("vendor_id").isin(*vendor_ids), F.lit(False))
-    out = {
-        "vendors": tables["vendors"].filter(~F.coalesce(F.col("id").isin(*vendor_ids), F.lit(False))),
-        "products": tables["products"].filter(keep_vendor),
-        "customers": tables["customers"],
-        "orders": tables["orders"].filter(keep_vendor),
-        "order_items": without(without(tables["order_items"], "order_id", gone_orders), "product_id", gone_products),
-        "payments": without(tables["payments"], "order_id", gone_orders),
-    }
-    return out
+    gone: dict[str, list[int] | DataFrame] = {name: ids}
+    left = dict(tables)
+    for child, rules in SPECS.items():  # parents come before their children
+        if child not in tables:
+            continue
+        keys = [("id", ids)] if child == name else []
+        for key in rules.foreign_keys:
+            if child == name or key.parent not in gone:
+                continue
+            if key.cascades:
+                keys.append((key.column, gone[key.parent]))
+            elif not _rows_with(tables[child], key.column, gone[key.parent], keep=False).isEmpty():
+                raise DeleteRefused(f"{child} still references rows of {key.parent} to delete")
+        for column, of in keys:
+            left[child] = _rows_with(left[child], column, of, keep=True)
+        if keys and child != name:
+            lost = [_rows_with(tables[child], column, of, keep=False).select(F.col("id").alias("__k")) for column, of in keys]
+            gone[child] = reduce(DataFrame.union, lost).distinct()
+    return left
+
+
+def cascade_delete_vendors(tables: dict[str, DataFrame], vendor_ids: list[int],
+                           summary: DataFrame | None = None) -> dict[str, DataFrame]:
+    """``cascade_delete`` of vendors, refused while the daily summary still has
+    a row for one of them."""
+    checked = tables if summary is None else {**tables, "daily_sales_summary": summary.withColumn("id", F.lit(None).cast("long"))}
+    left = cascade_delete(checked, "vendors", vendor_ids)
+    return {t: left[t] for t in tables}
 
 
 def spec(name: str) -> TableSpec:

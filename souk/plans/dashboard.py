@@ -6,7 +6,8 @@ lowest vendor id with that name inside the plan, so no value goes through the
 Spark driver.  Cleaned inputs are persisted for the duration of the refresh.
 
 Run it as ``python -m souk.plans.dashboard --source SRC --out OUT --start
-2024-01-01 --end 2024-06-30 [--vendor NAME]``.
+2024-01-01 --end 2024-06-30 [--vendor NAME]``.  ``--warehouse`` instead of
+``--source`` reads loaded tables; ``--ingested`` adds the streamed orders.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.operators import dashboard as panels
+from souk.plans.inputs import add_input_options, open_tables
 
 
 def dashboard_panels(vendors: DataFrame, products: DataFrame, customers: DataFrame, orders: DataFrame,
@@ -65,11 +67,10 @@ def dashboard_refresh(spark: SparkSession, tables: dict[str, DataFrame], out_dir
 
 
 def main(argv: list[str] | None = None) -> None:
-    from souk.plans.jobs import clean
     from souk.session import build_session
 
     p = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    p.add_argument("--source", required=True)
+    add_input_options(p)
     p.add_argument("--out", required=True)
     p.add_argument("--start", default=None, help="yyyy-MM-dd; default 730 days before today")
     p.add_argument("--end", default=None, help="yyyy-MM-dd; default today")
@@ -82,7 +83,7 @@ def main(argv: list[str] | None = None) -> None:
         dt.date.today(),
     )
     spark = build_session("souk-dashboard", args.master)
-    tables = {t: clean(spark, args.source, t) for t in ("vendors", "products", "customers", "orders", "payments")}
+    tables = open_tables(spark, args.source, args.warehouse, args.ingested)
     dashboard_refresh(spark, tables, args.out, start, end, args.vendor).show(truncate=False)
 
 

@@ -4,7 +4,9 @@ exported as one sorted CSV file with a header.
 The cleaned orders, products and payments are read once and persisted (only
 the columns the reports use) while the five reports run, then released.
 
-Run it as ``python -m souk.plans.reporting --source SRC --out OUT``.
+Run it as ``python -m souk.plans.reporting --source SRC --out OUT``, or with
+``--warehouse`` instead of ``--source`` over loaded tables.  ``--ingested`` adds
+the orders that the order stream wrote.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from souk.operators import reports
+from souk.plans.inputs import add_input_options, open_tables
 from souk.sources.csv import export_report
 
 REPORT_FILES = {
@@ -55,17 +58,17 @@ def run_reports(spark: SparkSession, orders: DataFrame, products: DataFrame, pay
 
 
 def main(argv: list[str] | None = None) -> None:
-    from souk.plans.jobs import clean
     from souk.session import build_session
 
     p = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    p.add_argument("--source", required=True, help="folder with the raw exports")
+    add_input_options(p)
     p.add_argument("--out", required=True, help="folder for the report files")
     p.add_argument("--master", default=None)
     args = p.parse_args(argv)
     spark = build_session("souk-reports", args.master)
-    run_reports(spark, clean(spark, args.source, "orders"), clean(spark, args.source, "products"),
-                clean(spark, args.source, "payments"), args.out, preview_rows=20).show(truncate=False)
+    tables = open_tables(spark, args.source, args.warehouse, args.ingested)
+    run_reports(spark, tables["orders"], tables["products"], tables["payments"], args.out,
+                preview_rows=20).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -140,6 +140,7 @@ class ForeignKey:
     column: str
     parent: str
     parent_column: str = "id"
+    cascades: bool = True  # whether deleting a parent row deletes its child rows
 
 
 @dataclass(frozen=True)
@@ -250,7 +251,7 @@ DAILY_SALES_SUMMARY = TableSpec(
         Column("top_category", T.StringType(), nullable=True, max_length=100),
     ),
     unique_keys=(("id",), ("summary_date", "vendor_id")),
-    foreign_keys=(ForeignKey("vendor_id", "vendors"),),
+    foreign_keys=(ForeignKey("vendor_id", "vendors", cascades=False),),
 )
 
 SPECS: dict[str, TableSpec] = {

@@ -148,6 +148,24 @@ def test_cascade_delete_and_refusal(spark):
         loading.cascade_delete_vendors(tables, [7], summary)
 
 
+@pytest.mark.parametrize("parent, left", [
+    ("customers", {"customers": [2], "vendors": [7], "products": [3], "orders": [11, 12], "order_items": [2, 3], "payments": [2]}),
+    ("orders", {"customers": [1, 2], "vendors": [7], "products": [3], "orders": [11, 12], "order_items": [2, 3], "payments": [2]}),
+    ("products", {"customers": [1, 2], "vendors": [7], "products": [], "orders": [10, 11, 12], "order_items": [3], "payments": [1, 2]}),
+])
+def test_cascade_delete_follows_the_foreign_keys(spark, parent, left):
+    tables = {
+        "vendors": spark.createDataFrame([(7,)], "id long"),
+        "products": spark.createDataFrame([(3, 7)], "id long, vendor_id long"),
+        "customers": spark.createDataFrame([(1,), (2,)], "id long"),
+        "orders": spark.createDataFrame([(10, 1, 7), (11, 2, 7), (12, None, 7)], "id long, customer_id long, vendor_id long"),
+        "order_items": spark.createDataFrame([(1, 10, 3), (2, 11, 3), (3, None, None)], "id long, order_id long, product_id long"),
+        "payments": spark.createDataFrame([(1, 10), (2, 11)], "id long, order_id long"),
+    }
+    found = loading.cascade_delete(tables, parent, [{"customers": 1, "orders": 10, "products": 3}[parent]])
+    assert {t: sorted(r.id for r in df.collect()) for t, df in found.items()} == left
+
+
 @pytest.mark.parametrize("table", ["vendors", "customers"])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_insert_ignore_on_the_exports_matches_row_by_row(spark, data_root, table, scale):
