@@ -50,16 +50,6 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(tails), pa.array(times)], ["word", "tail", "times"])
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
-
-
-def _exp(x: np.ndarray) -> np.ndarray:
-    """exp of values up to 0, by way of the much faster tanh."""
-    half = np.tanh(0.5 * x)
-    return (1 + half) / (1 - half)
-
-
 @dataclass
 class Vocabulary:
     """Counts of the listed words (sorted by hash) and what all others sum to.
@@ -110,84 +100,117 @@ class Network:
         })
 
     def forward(self, ids: np.ndarray, keep: np.ndarray, state: np.ndarray):
-        """States before each step, the last state, and what the way back needs."""
+        """States before each step, the last state, and what the way back needs.
+
+        ``ids`` and ``keep`` are (steps, lanes).  States have their features
+        first, then steps and lanes, so that each operation runs along lanes.
+        """
         p, h = self.p, state
-        given = p["input"][ids] @ p["gates"] + p["gate_bias"]
-        states, trace = np.empty((*ids.shape, HIDDEN), np.float32), []
+        halved = np.repeat(np.array([0.5, 1], np.float32), (2 * HIDDEN, HIDDEN))  # sigmoid(x) is (1 + tanh(x / 2)) / 2
+        by_id = np.ascontiguousarray(((p["input"] @ p["gates"] + p["gate_bias"]) * halved).T)
+        given = by_id.take(ids.reshape(-1), axis=1).reshape(-1, *ids.shape)
+        recurrent = np.ascontiguousarray((p["recurrent"] * halved).T)
+        states, new, candidate = (np.empty((HIDDEN, *ids.shape), np.float32) for _ in range(3))
+        gates = np.empty((2 * HIDDEN, *ids.shape), np.float32)
         for t in range(len(ids)):
-            states[t] = h
-            past = h @ p["recurrent"]
-            gate = _sigmoid(given[t, :, : 2 * HIDDEN] + past[:, : 2 * HIDDEN])
-            update, reset = gate[:, :HIDDEN], gate[:, HIDDEN:]
-            new = np.tanh(given[t, :, 2 * HIDDEN :] + reset * past[:, 2 * HIDDEN :])
-            trace.append((update, reset, new, past[:, 2 * HIDDEN :]))
-            h = (h + update * (new - h)) * keep[t, :, None]
-        return states, h, trace
+            states[:, t] = h
+            past = recurrent @ h
+            gate = past[: 2 * HIDDEN]
+            gate += given[: 2 * HIDDEN, t]
+            np.tanh(gate, out=gate)
+            gate += 1
+            gate *= 0.5
+            gates[:, t], candidate[:, t] = gate, past[2 * HIDDEN :]
+            now = gate[HIDDEN:] * past[2 * HIDDEN :]
+            now += given[2 * HIDDEN :, t]
+            np.tanh(now, out=now)
+            new[:, t] = now
+            now -= h
+            now *= gate[:HIDDEN]
+            now += h
+            now *= keep[t]
+            h = now
+        return states, h, (gates[:HIDDEN], gates[HIDDEN:], new, candidate)
 
     def output(self, states: np.ndarray, ids: np.ndarray, gradient: dict | None = None):
         """Natural log probability of each id's class, and of network words within it.
 
-        With ``gradient``, adds the parameters' gradients of the mean loss to it
-        and returns the states' gradient as well.
+        ``states`` is (features, ids).  With ``gradient``, adds the parameters'
+        gradients of the mean loss to it and returns the states' gradient as well.
         """
         p, n, classes = self.p, len(ids), NETWORK_WORDS // CLASS_WORDS
-        kind = np.where(ids < NETWORK_WORDS, ids // CLASS_WORDS, ids - NETWORK_WORDS + classes)
-        logits = states @ p["class"] + p["class_bias"]
-        logits -= logits.max(1, keepdims=True)
-        shares = _exp(logits)
-        total = shares.sum(1)
-        found = logits[np.arange(n), kind] - np.log(total)
-        back = None
+        kind = np.where(ids < NETWORK_WORDS, ids // CLASS_WORDS, ids - NETWORK_WORDS + classes).astype(np.uint8)
+        order = np.argsort(kind, kind="stable")
+        kind, within, states = kind[order], ids[order] % CLASS_WORDS, states.take(order, axis=1)
+        found, back = self._softmax(p["class"], p["class_bias"], states, kind, n, gradient, "class")
+        edges = np.searchsorted(kind, np.arange(classes + 1))
         if gradient is not None:
-            shares /= total[:, None] * n
-            shares[np.arange(n), kind] -= 1 / n
-            gradient["class"], gradient["class_bias"] = states.T @ shares, shares.sum(0)
-            back = shares @ p["class"].T
             gradient["word"], gradient["word_bias"] = np.zeros_like(p["word"]), np.zeros_like(p["word_bias"])
-        order = np.argsort(kind, kind="stable")
-        edges = np.searchsorted(kind[order], np.arange(classes + 1))
         for c in range(classes):
-            rows = order[edges[c] : edges[c + 1]]
-            if not len(rows):
-                continue
-            within, s = ids[rows] % CLASS_WORDS, states[rows]
-            logits = s @ p["word"][c] + p["word_bias"][c]
-            logits -= logits.max(1, keepdims=True)
-            shares = _exp(logits)
-            total = shares.sum(1)
-            found[rows] += logits[np.arange(len(rows)), within] - np.log(total)
-            if gradient is not None:
-                shares /= total[:, None] * n
-                shares[np.arange(len(rows)), within] -= 1 / n
-                gradient["word"][c], gradient["word_bias"][c] = s.T @ shares, shares.sum(0)
-                back[rows] += shares @ p["word"][c].T
-        return found, back
+            rows = slice(edges[c], edges[c + 1])
+            if edges[c] < edges[c + 1]:
+                more, way = self._softmax(p["word"][c], p["word_bias"][c], states[:, rows], within[rows], n, gradient, "word", c)
+                found[rows] += more
+                if gradient is not None:
+                    back[:, rows] += way
+        place = np.empty(n, np.int64)
+        place[order] = np.arange(n)
+        return found[place], None if back is None else back.take(place, axis=1)
 
-    def learn(self, ids: np.ndarray, keep: np.ndarray, state: np.ndarray, rate: float) -> np.ndarray:
-        """One truncated window: forward, back and one Adam step; returns the last state."""
+    @staticmethod
+    def _softmax(weights: np.ndarray, bias: np.ndarray, states: np.ndarray, wanted: np.ndarray, n: int, gradient: dict | None, name: str, part=slice(None)):
+        """Log probability of the wanted outcomes, and the gradient for the states."""
+        logits = weights.T @ states
+        logits += bias[:, None]
+        logits -= logits.max(0)
+        shares, at = np.exp(logits), np.arange(len(wanted))
+        total = shares.sum(0)
+        found = logits[wanted, at] - np.log(total)
+        if gradient is None:
+            return found, None
+        shares /= total * n
+        shares[wanted, at] -= np.float32(1 / n)
+        if name not in gradient:
+            gradient[name], gradient[f"{name}_bias"] = np.empty_like(weights), np.empty_like(bias)
+        gradient[name][part], gradient[f"{name}_bias"][part] = states @ shares.T, shares.sum(1)
+        return found, weights @ shares
+
+    def gradients(self, ids: np.ndarray, keep: np.ndarray, state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """The parameters' gradients of a window's mean loss, and the last state."""
         p, g = self.p, {}
-        states, last, trace = self.forward(ids, keep, state)
-        _, out = self.output(states.reshape(-1, HIDDEN), ids.reshape(-1), g)
+        states, last, (update, reset, new, candidate) = self.forward(ids, keep, state)
+        _, out = self.output(states.reshape(HIDDEN, -1), ids.reshape(-1), g)
         out = out.reshape(states.shape)
-        given, after = np.empty((*ids.shape, 3 * HIDDEN), np.float32), np.zeros_like(state)
-        past = np.empty_like(given)
+        # what a state's gradient is multiplied by on its way to the gates and to the state before
+        to_update = (new - states) * update * (1 - update) * keep
+        to_new = update * (1 - new * new) * keep
+        to_reset = to_new * candidate * reset * (1 - reset)
+        to_candidate, to_state = to_new * reset, (1 - update) * keep
+        to_past = np.concatenate((to_update, to_reset, to_candidate)).reshape(3, *states.shape)
+        past, after = np.empty_like(to_past), np.zeros_like(state)
+        afters = np.empty_like(states)
         for t in range(len(ids) - 1, -1, -1):
-            update, reset, new, candidate = trace[t]
-            after = after * keep[t, :, None]
-            d_new = after * update * (1 - new * new)
-            given[t, :, :HIDDEN] = after * (new - states[t]) * update * (1 - update)
-            given[t, :, HIDDEN : 2 * HIDDEN] = d_new * candidate * reset * (1 - reset)
-            given[t, :, 2 * HIDDEN :] = d_new
-            past[t] = given[t]
-            past[t, :, 2 * HIDDEN :] *= reset
-            after = after * (1 - update) + past[t] @ p["recurrent"].T + out[t]
-        flat = given.reshape(-1, 3 * HIDDEN)
-        g["recurrent"], g["gate_bias"] = states.reshape(-1, HIDDEN).T @ past.reshape(-1, 3 * HIDDEN), flat.sum(0)
-        g["gates"] = p["input"][ids.reshape(-1)].T @ flat
-        order = np.argsort(ids.reshape(-1), kind="stable")
-        seen, first = np.unique(ids.reshape(-1)[order], return_index=True)
+            afters[:, t] = after
+            way = to_past[:, :, t] * after
+            past[:, :, t] = way
+            after = after * to_state[:, t]
+            after += p["recurrent"] @ way.reshape(3 * HIDDEN, -1)
+            after += out[:, t]
+        past = past.reshape(3 * HIDDEN, -1)
+        g["recurrent"] = states.reshape(HIDDEN, -1) @ past.T
+        given = np.concatenate((past[: 2 * HIDDEN], (to_new * afters).reshape(HIDDEN, -1)))
+        flat = ids.reshape(-1).astype(np.int16)
+        order = np.argsort(flat, kind="stable")
+        seen, first = np.unique(flat[order], return_index=True)
+        by_id = np.add.reduceat(given.take(order, axis=1), first, axis=1)
+        g["gates"], g["gate_bias"] = p["input"][seen].T @ by_id.T, by_id.sum(1)
         g["input"] = np.zeros_like(p["input"])
-        g["input"][seen] = np.add.reduceat((flat @ p["gates"].T)[order], first)
+        g["input"][seen] = (p["gates"] @ by_id).T
+        return g, last
+
+    def learn(self, ids: np.ndarray, keep: np.ndarray, state: np.ndarray, rate: float) -> np.ndarray:
+        """One truncated window: forward, back and one Adam step; returns the last state."""
+        p, (g, last) = self.p, self.gradients(ids, keep, state)
         self.steps += 1
         scale = rate * np.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
         for k, (m, v) in self.moments.items():
@@ -228,7 +251,7 @@ def _train(vocabulary: Vocabulary, parameters: dict[str, np.ndarray], rate: floa
             steps = -(-len(stream) // lanes)
             fill = np.arange(lanes * steps) % len(stream)  # the last lane goes on with the first tokens
             lane_ids, keep = stream[fill].reshape(lanes, steps).T, (~end[fill]).astype(np.float32).reshape(lanes, steps).T
-            state = np.zeros((lanes, HIDDEN), np.float32)
+            state = np.zeros((HIDDEN, lanes), np.float32)
             for t in range(0, steps, WINDOW):
                 state = network.learn(lane_ids[t : t + WINDOW], keep[t : t + WINDOW], state, rate)
             trained += len(stream)
@@ -310,6 +333,7 @@ def _score(vocabulary: Vocabulary, parameters: dict[str, np.ndarray], modulus: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, task, done = Network(parameters), TaskContext.get().partitionId() << 36, 0
+        log_counts, log_sizes = np.log10(vocabulary.counts + 1), np.log10(vocabulary.tail_sizes)
         for batch in groups(batches, size=4 << 20):
             found = [_tokens(part) for part in groups(iter([batch]))]
             hashes, tails = (np.concatenate([x[k] for x in found]) for k in (0, 1))
@@ -323,14 +347,14 @@ def _score(vocabulary: Vocabulary, parameters: dict[str, np.ndarray], modulus: i
                 window = places[t : t + WINDOW]
                 lanes = window[0] >= 0 if t else np.ones(window.shape[1], bool)
                 if state is None:
-                    state = np.zeros((window.shape[1], HIDDEN), np.float32)
-                window, state = window[:, lanes], state[lanes]
-                places = places[:, lanes]
+                    state = np.zeros((HIDDEN, window.shape[1]), np.float32)
+                if not lanes.all():
+                    window, state, places = window[:, lanes], state[:, lanes], places[:, lanes]
                 keep = (hashes[window] != END).astype(np.float32)
                 states, state, _ = network.forward(ids[window], keep, state)
-                chance[window.reshape(-1)] = network.output(states.reshape(-1, HIDDEN), ids[window].reshape(-1))[0]
-            known = np.where(listed, np.log10(vocabulary.counts[at] + 1), 0.0)
-            within = np.where(network_ids >= 0, 0.0, known - np.log10(vocabulary.tail_sizes[tails]))
+                chance[window.reshape(-1)] = network.output(states.reshape(HIDDEN, -1), ids[window].reshape(-1))[0]
+            known = np.where(listed, log_counts[at], 0.0)
+            within = np.where(network_ids >= 0, 0.0, known - log_sizes[tails])
             sums = lambda x: np.add.reduceat(x, starts[:-1])
             sizes, rare = np.diff(starts), np.flatnonzero(~listed)
             rows = task + done + np.arange(batch.num_rows)
