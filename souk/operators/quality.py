@@ -75,29 +75,36 @@ def quality_report(raw_orders: DataFrame, raw_vendors: DataFrame, raw_payments:
     for outliers, else PASS; WARN counts as passed.  A FAIL does not stop the
     other checks."""
     orders = parse_order_amounts(raw_orders)
-    stats = orders.agg(
-        F.count_if(F.col("total_amount") < 0).alias("negatives"),
-        (F.avg("total_amount") + F.lit(OUTLIER_SIGMAS) * F.stddev_samp("total_amount")).alias("threshold"),
+    threshold = outlier_threshold(orders).scalar()
+    amount = F.col("total_amount")
+    by_vendor = (
+        orders.select("vendor_id", (amount < 0).alias("negative"), (amount > threshold).alias("outlier"))
+        .groupBy("vendor_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("negative").alias("negatives"), F.count_if("outlier").alias("outliers"))
+    )
+    vendors = raw_vendors.filter(F.col("id").isNotNull()).select(F.col("id").alias("known")).distinct()
+    of_vendors = by_vendor.join(vendors, F.col("vendor_id") == F.col("known"), "left").agg(
+        F.sum("negatives").alias("negative_amounts"),
+        F.sum(F.when(F.col("known").isNull(), F.col("n"))).alias("orphan_vendor_orders"),
+        F.sum("outliers").alias("outliers"),
+    )
+    # Both users of the ids keep their counts, so that Spark computes them once.
+    ids = orders.filter(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    repeated = ids.agg(F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("duplicate_order_ids"))
+    paid = raw_payments.groupBy("order_id").agg(F.count(F.lit(1)).alias("payments"))
+    unpaired = paid.join(ids, F.col("order_id") == F.col("id"), "left").agg(
+        F.sum(F.when(F.col("n").isNull(), F.col("payments"))).alias("orphan_payments")
+    )
+
+    def counts(found: DataFrame) -> DataFrame:
+        """One report row per column of a one-row frame."""
+        return found.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("check_name"), F.coalesce(c, F.lit(0)).alias("offending_rows")) for c in found.columns
+        ])))
+
+    report = counts(of_vendors).unionByName(counts(repeated)).unionByName(counts(unpaired)).withColumn(
+        "threshold", F.when(F.col("check_name") == "outliers", F.round(threshold, 2))
     )
-    rows = [
-        stats.select(F.lit("negative_amounts").alias("check_name"), F.col("negatives").alias("offending_rows"),
-                     F.lit(None).cast("double").alias("threshold")),
-        orders_without_vendor(orders, raw_vendors).agg(F.count(F.lit(1)).alias("offending_rows"))
-        .select(F.lit("orphan_vendor_orders").alias("check_name"), "offending_rows",
-                F.lit(None).cast("double").alias("threshold")),
-        duplicate_order_ids(orders).agg(F.count(F.lit(1)).alias("offending_rows"))
-        .select(F.lit("duplicate_order_ids").alias("check_name"), "offending_rows",
-                F.lit(None).cast("double").alias("threshold")),
-        payments_without_order(raw_payments, orders).agg(F.count(F.lit(1)).alias("offending_rows"))
-        .select(F.lit("orphan_payments").alias("check_name"), "offending_rows",
-                F.lit(None).cast("double").alias("threshold")),
-        amount_outliers(orders).agg(F.count(F.lit(1)).alias("offending_rows"))
-        .select(F.lit("outliers").alias("check_name"), "offending_rows",
-                F.round(stats.select("threshold").scalar(), 2).alias("threshold")),
-    ]
-    report = rows[0]
-    for r in rows[1:]:
-        report = report.unionByName(r)
     status = (
         F.when(F.col("offending_rows") == 0, "PASS")
         .when(F.col("check_name") == "outliers", "WARN")

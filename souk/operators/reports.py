@@ -150,50 +150,41 @@ def daily_sales_summary(orders: DataFrame, order_items: DataFrame, products: Dat
     """Per calendar day and vendor: orders, revenue, average order value and
     the category with the largest item subtotal (ties to the smaller name).
 
-    Items are first reduced to one subtotal per (order id, category), then
-    joined to the order rows, so the wide item table never meets the
-    per-order grouping keys.  NULL vendor ids form their own group.
+    Items are first reduced to one subtotal per (order id, category) and held
+    as one short list per order, so the orders are read once, for their amounts
+    and their categories alike.  NULL vendor ids form their own group.
     """
     dated = orders.filter(F.col("order_date").isNotNull()).select(
         "id", F.to_date("order_date").alias("summary_date"), "vendor_id", "total_amount"
     )
-    per_group = dated.groupBy("summary_date", "vendor_id").agg(
-        F.count(F.lit(1)).alias("n"), revenue_sum().alias("cents")
-    )
-
     item_cats = (
         order_items.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
         .select("order_id", "product_id", "subtotal")
         .join(products.select(F.col("id").alias("product_id"), "category"), "product_id")
         .groupBy("order_id", "category")
-        .agg(F.sum("subtotal").alias("subtotal"), F.count(F.lit(1)).alias("items"))
-    )
-    order_keys = dated.select(F.col("id").alias("order_id"), "summary_date", "vendor_id")
-    cat_totals = (
-        order_keys.join(item_cats, "order_id")
-        .groupBy("summary_date", "vendor_id", "category")
         .agg(F.sum(F.coalesce("subtotal", F.lit(0).cast("decimal(12,2)"))).alias("subtotal"))
+        .groupBy("order_id")
+        .agg(F.collect_list(F.struct("category", "subtotal")).alias("cats"))
     )
-    # The largest subtotal wins; among equals the smaller category text.
-    top = cat_totals.groupBy("summary_date", "vendor_id").agg(
-        F.min(F.struct((-F.col("subtotal")).alias("neg"), F.col("category").alias("category")))
-        .getField("category").alias("top_category")
+    # One row per order and category; an order counts at its first row only.
+    rows = dated.join(item_cats, dated.id == item_cats.order_id, "left").select(
+        "summary_date", "vendor_id", "total_amount", F.posexplode_outer("cats").alias("at", "cat")
     )
-    joined = per_group.join(
-        top,
-        (per_group.summary_date == top.summary_date) & per_group.vendor_id.eqNullSafe(top.vendor_id),
-        "left",
+    first = F.coalesce(F.col("at"), F.lit(0)) == 0
+    by_category = rows.groupBy("summary_date", "vendor_id", F.col("cat.category").alias("category")).agg(
+        F.count_if(first).alias("n"),
+        F.sum(F.when(first, to_cents("total_amount"))).alias("cents"),
+        F.sum("cat.subtotal").alias("subtotal"),
     )
-    return joined.select(
-        per_group.summary_date,
-        per_group.vendor_id,
+    # The largest subtotal wins; among equals the smaller category text.
+    best = F.when(F.col("subtotal").isNotNull(), F.struct((-F.col("subtotal")).alias("neg"), F.col("category").alias("category")))
+    return by_category.groupBy("summary_date", "vendor_id").agg(
+        F.sum("n").alias("n"), F.sum("cents").alias("cents"), F.min(best).getField("category").alias("top_category")
+    ).select(
+        "summary_date", "vendor_id",
         F.col("n").cast("int").alias("total_orders"),
         cents_to_decimal("cents", 14).alias("total_revenue"),
-        half_up_quotient(F.col("cents"), F.col("n"), 0).cast("decimal(20,0)").alias("avg_cents"),
-        F.col("top_category"),
-    ).select(
-        "summary_date", "vendor_id", "total_orders", "total_revenue",
-        cents_to_decimal("avg_cents", 10).alias("avg_order_value"),
+        cents_to_decimal(half_up_quotient(F.col("cents"), F.col("n"), 0).cast("decimal(20,0)"), 10).alias("avg_order_value"),
         "top_category",
     )
 

@@ -6,7 +6,8 @@ may be one file or a folder of part files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,17 +58,20 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 def _with_file_rank(df: DataFrame, row: Column) -> DataFrame:
     """Add ``POSITION`` from the file's rank by path and ``row``.
 
-    The ranks come from the distinct file paths (a partial aggregate leaves
-    one row per file and task) numbered by a window over those few rows; the
-    result is joined back by path, which adaptive execution broadcasts once
-    it has measured how small it is.
+    The ranks come from the file list that the session already holds, so the
+    planner knows their size and broadcasts them without moving the table.
+    A row of a file outside that list is an error, never dropped.
     """
+    # a row names local files as file:/..., the list as file:///...
+    files = sorted({path.replace(":///", ":/", 1) for path in df.inputFiles()})
+    ranks = df.sparkSession.createDataFrame(
+        pa.table({"__file": pa.array(files, pa.string()), "__rank": pa.array(range(len(files)), pa.int64())})
+    )
     tagged = df.withColumn("__file", F.col("_metadata.file_path")).withColumn("__row", row)
-    files = tagged.select("__file").distinct()
-    ranks = files.select("__file", (F.row_number().over(Window.orderBy("__file")) - 1).alias("__rank"))
+    rank = F.coalesce("__rank", F.raise_error(F.concat(F.lit("not among the table's files: "), "__file")).cast("long"))
     return (
-        tagged.join(ranks, "__file")
-        .withColumn(POSITION, F.col("__rank") * _ROWS_PER_FILE + F.col("__row"))
+        tagged.join(ranks, "__file", "left")
+        .withColumn(POSITION, rank * _ROWS_PER_FILE + F.col("__row"))
         .drop("__file", "__row", "__rank")
     )
 

@@ -123,3 +123,11 @@ def test_daily_summary_rerun_replaces_recomputed_days(spark, scratch):
     save_daily_sales_summary(again, scratch)
     rows = sorted(tuple(r) for r in read_daily_sales_summary(spark, scratch).collect())
     assert rows == [(day1, 1, 1, Decimal("1.00"), Decimal("1.00"), None), (day2, 1, 3, Decimal("9.00"), Decimal("3.00"), "Toys")]
+
+
+def test_daily_summary_reads_orders_once(spark, small):
+    tables = [spark.read.parquet(f"{small}/{t}.parquet") for t in ("raw_order_items", "raw_products")]
+    orders = spark.read.parquet(f"{small}/raw_orders.parquet").selectExpr(
+        "cast(id as bigint) id", "cast(vendor_id as bigint) vendor_id", "try_cast(order_date as timestamp_ntz) order_date", "try_cast(total_amount as double) total_amount")
+    plan = plan_text(reports.daily_sales_summary(orders, *tables), "simple")
+    assert plan.count("raw_orders.parquet") == 1

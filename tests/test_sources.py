@@ -6,6 +6,8 @@ import datetime as dt
 
 from souk.schema import RAW_SCHEMAS
 from souk.sources.csv import export_report, read_csv, write_csv
+from souk.sources.tables import POSITION, read_table
+from tests.plans import plan_text
 
 
 def test_csv_round_trip_keeps_spaces_quotes_and_microseconds(spark, scratch):
@@ -52,3 +54,25 @@ def test_run_query_binds_parameters(spark):
         {"start": datetime.date(2024, 1, 1), "end": datetime.date(2024, 2, 1), "vendor": 7},
     )
     assert [r.id for r in out.collect()] == [1]
+
+
+def test_positions_follow_the_file_list_without_moving_the_table(spark, scratch):
+    folder = f"{scratch}/with space"
+    spark.range(90, numPartitions=9).selectExpr("id", "cast(id as string) name").write.parquet(f"{folder}/numbers.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    try:
+        table = read_table(spark, folder, "numbers", with_position=True)
+        assert "hashpartitioning" not in plan_text(table, "simple")
+        found = table.orderBy(POSITION).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [r.id for r in found] == list(range(90))
+    assert [r[POSITION] for r in found] == [(i // 10 << 40) + i % 10 for i in range(90)]
+
+
+def test_positions_of_csv_files(spark, scratch):
+    schema = RAW_SCHEMAS["raw_customers"]
+    spark.range(30, numPartitions=3).selectExpr("id", "'a' name").write.option("header", True).csv(f"{scratch}/raw_customers.csv")
+    found = read_table(spark, scratch, "raw_customers", "csv", schema, with_position=True).orderBy(POSITION).collect()
+    assert len(found) == 30 and len({r[POSITION] for r in found}) == 30
