@@ -5,35 +5,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SHORT = 7
+"""Words up to which a line may recur by chance."""
 
-def _line_hashes(text: Column) -> Column:
-    """Hashes of the distinct lines with content; surrounding spaces don't count."""
+
+def _lines(text: Column) -> Column:
+    """Hashes and word counts of the distinct lines with content; surrounding spaces don't count."""
     lines = F.filter(F.split(text, "\n"), lambda x: F.trim(x) != "")
-    return F.array_distinct(F.transform(lines, lambda x: F.xxhash64(F.trim(x))))
+    return F.array_distinct(F.transform(lines, lambda x: F.struct(F.xxhash64(F.trim(x)).alias("line"), F.size(F.split(F.trim(x), r"\s+")).alias("words"))))
 
 
-def boilerplate_lines(documents: DataFrame, host: str = "source", max_ratio: float = 0.05, min_pages: int = 3) -> DataFrame:
+def boilerplate_lines(documents: DataFrame, host: str = "source", max_ratio: float = 0.05, min_pages: int = 3, copy: str | None = None) -> DataFrame:
     """Lines on more than ``max_ratio`` of a host's pages, and on ``min_pages`` at least.
 
-    Returns one row per host with such lines: host and ``lines``, their hashes.
-    A host has at most (lines per page / max_ratio) of them, however many pages
-    it has.  Pages without a host count as one host.
+    The ratio halves with each word of a line above seven, since long lines don't
+    recur by chance.  A page and its copies are one page to each other: what only
+    they repeat is their content.  Copies have the same text, or the same value
+    of the column ``copy``.  Returns host, copy and ``lines``, the hashes of the
+    lines to drop there.  Pages without a host count as one host.
     """
-    pages = documents.select(F.coalesce(F.col(host), F.lit("")).alias("host"), F.col("text"))
+    pages = documents.select(F.coalesce(F.col(host), F.lit("")).alias("host"), (F.col(copy) if copy else F.xxhash64("text")).alias("copy"), F.col("text"))
     totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    seen = pages.select("host", F.explode_outer(_line_hashes(F.col("text"))).alias("line")).where("line is not null").groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    frequent = seen.join(totals, "host").where(F.col("n") > max_ratio * F.col("pages"))
-    return frequent.groupBy("host").agg(F.collect_list("line").alias("lines"))
+    lines = pages.select("host", "copy", F.explode_outer(_lines(F.col("text"))).alias("found")).select("host", "copy", "found.*").where("line is not null")
+    of_copies = lines.groupBy("host", "line", "copy").agg(F.count("*").alias("own"), F.max("words").alias("words"))
+    seen = of_copies.groupBy("host", "line").agg(F.sum("own").alias("n")).where(F.col("n") >= min_pages)
+    least = max_ratio * F.col("pages") / F.pow(F.lit(2.0), F.greatest(F.col("words") - SHORT, F.lit(0)))
+    others = F.col("n") - F.col("own") + 1
+    frequent = of_copies.join(seen, ["host", "line"]).join(totals, "host").where((others >= min_pages) & (others > least))
+    return frequent.groupBy("host", "copy").agg(F.collect_list("line").alias("lines"))
 
 
-def drop_boilerplate(documents: DataFrame, host: str = "source", max_ratio: float = 0.05, min_pages: int = 3) -> DataFrame:
+def drop_boilerplate(documents: DataFrame, host: str = "source", max_ratio: float = 0.05, min_pages: int = 3, copy: str | None = None) -> DataFrame:
     """Drop a host's boilerplate lines from the ``text`` of its pages.
 
     Returns the given columns with the new text, and ``dropped_lines``.  Null
     texts stay null, blank lines stay, and a text whose lines all go is empty.
     """
-    found = boilerplate_lines(documents, host, max_ratio, min_pages).select(F.col("host").alias("_host"), F.col("lines").alias("_lines"))
-    joined = documents.join(found, F.coalesce(F.col(host), F.lit("")) == F.col("_host"), "left")
+    found = boilerplate_lines(documents, host, max_ratio, min_pages, copy).select(F.col("host").alias("_host"), F.col("copy").alias("_of"), F.col("lines").alias("_lines"))
+    same = (F.col(copy) if copy else F.xxhash64("text")) == F.col("_of")
+    joined = documents.join(found, (F.coalesce(F.col(host), F.lit("")) == F.col("_host")) & same, "left")
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda x: ~F.array_contains("_lines", F.xxhash64(F.trim(x))) | (F.trim(x) == ""))
     text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
