@@ -34,9 +34,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source: str) -> D
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drop each source's boilerplate lines.
 
-    A text of nothing else is a copy of a whole page.  It stays as it was, so
-    that the next stage keeps one of the copies."""
-    cleaned = boilerplate.drop_boilerplate(docs.withColumn("_whole", F.col("text")))
+    Near copies of a page count as one page to each other, so what they share
+    stays and the next stage keeps one of them whole.  Only pages that would lose
+    lines are compared.  A text of nothing but boilerplate stays as it was."""
+    losing = boilerplate.drop_boilerplate(docs).where("dropped_lines > 0").select("doc_id").distinct()
+    grouped = near_duplicates.near_duplicates(docs.join(losing, "doc_id", "left_semi"))
+    copies = grouped.groupBy("doc_id").agg(F.min("component_id").alias("_group"))
+    marked = docs.join(copies, "doc_id", "left").withColumn("_copy", F.coalesce("_group", F.xxhash64("text")))
+    cleaned = boilerplate.drop_boilerplate(marked.withColumn("_whole", F.col("text")), copy="_copy")
     changed = (F.col("dropped_lines") > 0) & F.col("text").rlike(r"\S")
     return cleaned.select(*[
         F.when(changed, F.col("text")).otherwise(F.col("_whole")).alias(c) if c == "text"

@@ -19,3 +19,12 @@ def test_copies_of_a_whole_page_survive_boilerplate_removal(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_boilerplate(spark, docs, "").collect()}
     assert found[0] == ("same page\nall over", 18) and found[9] == ("own words", 9) and len(found) == 6
+
+
+def test_near_copies_reach_the_next_stage_whole(spark):
+    """Made-up pages: five copies differ in their last line, and three other pages share a menu with them."""
+    shared = "\n".join(" ".join(f"word{k}x{i}" for i in range(12)) for k in range(8))
+    texts = [f"home news contact\n{shared}\nedited {i}" for i in range(5)] + [f"home news contact\npage {i} of its own" for i in range(3)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r.doc_id: r.text for r in corpus_pipeline.drop_boilerplate(spark, docs, "").collect()}
+    assert found == {i: t.removeprefix("home news contact\n") for i, t in enumerate(texts)}
