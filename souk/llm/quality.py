@@ -3,7 +3,7 @@
 Seven simple rules vote good, poor or nothing on each document.  Expectation
 maximisation estimates how often each rule is right from how the rules agree,
 and so the probability that a document with given votes is good.  These
-probabilities then train a linear scorer over hashed word shapes, which judges
+probabilities then train a linear scorer over hashed words and word endings, which judges
 every document.
 """
 
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from souk.llm.texts import groups, mix, words
 
 RULES = ("marks", "capitals", "repeats", "sentences", "word_length", "lines", "size")
-FEATURES = 1 << 11
+FEATURES = 1 << 12
+"""The first half is for word endings, the second for whole words."""
 _MARKS = b"#$%&*|!@^~<>{}[]\\=_+"
 _CAPITALS = bytes(range(65, 91))
 _SMALL = bytes(range(97, 123))
@@ -44,12 +45,13 @@ def _votes(text: bytes, hashes: np.ndarray) -> list[int]:
 
 
 def _features(texts: list[bytes | None]) -> tuple[np.ndarray, list[list[int]]]:
-    """Root frequencies of hashed word endings, and votes, by text."""
+    """Root frequencies of hashed word endings and words, and votes, by text."""
     texts = [x or b"" for x in texts]
     found = words(texts, lower=False)
-    slot = (mix(found.tails.astype(np.uint64)) % np.uint64(FEATURES)).astype(np.int64)
-    owner = np.repeat(np.arange(len(texts)), np.diff(found.starts))
-    counts = np.bincount(owner * FEATURES + slot, minlength=len(texts) * FEATURES).reshape(-1, FEATURES)
+    half = FEATURES // 2
+    endings, whole = ((mix(x.astype(np.uint64)) % np.uint64(half)).astype(np.int64) for x in (found.tails, found.hashes))
+    owner = np.repeat(np.arange(len(texts)), np.diff(found.starts)) * FEATURES
+    counts = np.bincount(np.concatenate((owner + endings, owner + half + whole)), minlength=len(texts) * FEATURES).reshape(-1, FEATURES)
     sizes = np.maximum(np.diff(found.starts), 1)[:, None]
     return np.sqrt(counts / sizes).astype(np.float32), [_votes(t, found.hashes[a:b]) for t, a, b in zip(texts, found.starts, found.starts[1:])]
 
