@@ -5,17 +5,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from souk.llm import boilerplate, fingerprints, language_id, language_model, licences, near_duplicates, packing, perspectives, quality, tiling
+from souk.llm import boilerplate, fingerprints, infilling, language_id, language_model, licences, near_duplicates, packing, perspectives, quality, tiling
+from souk.llm.token_counts import count_tokens
 
 
 def read(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{table}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The word tokenizer's file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def score_documents(spark: SparkSession, source: str) -> DataFrame:
@@ -66,3 +68,17 @@ def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy."""
     return fingerprints.fingerprint_edits(read(spark, source, "documents"))
+
+
+def infilling_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Digests of every document as a fill-in-the-middle text and of its restored text."""
+    made = infilling.restore_texts(infilling.fill_in_middle(read(spark, source, "documents")))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"), F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def token_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Number of tokens of every document under the byte-level tokenizer."""
+    return count_tokens(read(spark, source, "documents"), tokenizer_file("byte_bpe_50k.json"))

@@ -27,3 +27,18 @@ def bit_table(bits: DataFrame, size: int) -> np.ndarray:
     table = np.zeros(size, np.uint64)
     table[merged["slot"].to_numpy()] = merged["mask"].to_numpy().view(np.uint64)
     return table
+
+
+def most_frequent(counted: DataFrame, most: int) -> DataFrame:
+    """The rows with the largest ``times``: at most ``most``, and fewer rather than
+    some of about equal frequency.
+
+    Only the sizes of up to 1,024 frequency classes reach the Spark driver.
+    """
+    level = F.floor(16 * F.log2("times"))
+    left, least = most, None
+    for row in sorted(counted.groupBy(level.alias("level")).count().collect(), reverse=True):
+        if row["count"] > left:
+            break
+        left, least = left - row["count"], row["level"]
+    return counted.where(level >= least if least is not None else F.lit(False))

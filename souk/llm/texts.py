@@ -22,7 +22,7 @@ _BASE = 0x9E3779B97F4A7C15
 _tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base, and of its inverse, modulo 2**64."""
     if size in _tables:
         return _tables[size]
@@ -64,7 +64,7 @@ class Words:
 
 def _hash(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     raw = np.frombuffer(data, np.uint8)
-    up, down = _powers(max(2 * BLOCK, 1 << len(data).bit_length()))
+    up, down = powers(max(2 * BLOCK, 1 << len(data).bit_length()))
     gap = np.ones(len(raw) + 2, bool)
     gap[1:-1] = (raw == 32) | (raw - np.uint8(9) < 5)
     edges = np.flatnonzero(gap[1:] != gap[:-1])
