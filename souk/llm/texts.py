@@ -62,7 +62,8 @@ class Words:
         return mix(total), np.concatenate(([0], np.cumsum(fit)))
 
 
-def _hash(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def spans(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end of every word."""
     raw = np.frombuffer(data, np.uint8)
     up, down = powers(max(2 * BLOCK, 1 << len(data).bit_length()))
     gap = np.ones(len(raw) + 2, bool)
@@ -71,9 +72,15 @@ def _hash(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first, end = edges[::2], edges[1::2]
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum((raw + np.uint64(1)) * up[: len(raw)], out=sums[1:])
+    return mix((sums[end] - sums[first]) * down[first]), first, end
+
+
+def _hash(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    raw = np.frombuffer(data, np.uint8)
+    hashes, first, end = spans(data)
     tails = raw[end - 1].astype(np.uint16)
     tails[end - first > 1] |= raw[(end - 2)[end - first > 1]].astype(np.uint16) << 8
-    return mix((sums[end] - sums[first]) * down[first]), tails, first
+    return hashes, tails, first
 
 
 def _pieces(text: bytes) -> Iterator[bytes]:
@@ -91,6 +98,22 @@ def _pieces(text: bytes) -> Iterator[bytes]:
         start = max(end, start + 1)
 
 
+def joined_blocks(texts: list[bytes | None]) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
+    """The texts joined in blocks of about ``BLOCK`` bytes: the data, where each
+    part of a text begins in it, and which text that is.  No word is cut."""
+    parts, owners, size = [], [], 0
+    for i, text in enumerate(texts):
+        for part in _pieces(text or b""):
+            if parts and size + len(part) > BLOCK:
+                yield b"\n".join(parts), np.cumsum([0, *(len(x) + 1 for x in parts[:-1])]), np.array(owners)
+                parts, owners, size = [], [], 0
+            parts.append(part)
+            owners.append(i)
+            size += len(part) + 1
+    if parts:
+        yield b"\n".join(parts), np.cumsum([0, *(len(x) + 1 for x in parts[:-1])]), np.array(owners)
+
+
 def words(texts: list[bytes | None], lower: bool = True) -> Words:
     """Hash every word of the texts, about a block at a time."""
     hashes, tails, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint16)], np.zeros(len(texts) + 1, np.int64)
@@ -131,6 +154,36 @@ def groups(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             start = end
 
 
+class Counted:
+    """Distinct pieces of texts and how often they occur, collected over blocks.
+
+    Pieces with equal hashes are equal.  Only about ``most`` of them are held
+    before they are merged and passed on, so one can come out several times.
+    """
+
+    def __init__(self, kind: pa.DataType, least: int = 1, most: int = 1 << 18):
+        self.kind, self.least, self.most = kind, least, most
+        self.held: list[tuple[np.ndarray, np.ndarray, pa.Array]] = []
+
+    def add(self, joined: str | bytes, hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> Iterator[pa.RecordBatch]:
+        distinct, at, times = np.unique(hashes, return_index=True, return_counts=True)
+        pieces = [joined[a:b] for a, b in zip(first[at].tolist(), end[at].tolist(), strict=True)]
+        self.held.append((distinct, times, pa.array(pieces, self.kind)))
+        if sum(len(x[0]) for x in self.held) > self.most:
+            yield from self.rest()
+
+    def rest(self) -> Iterator[pa.RecordBatch]:
+        """All that is held: rows (piece, times) of pieces met at least ``least`` times."""
+        if not self.held:
+            return
+        _, at, group = np.unique(np.concatenate([x[0] for x in self.held]), return_index=True, return_inverse=True)
+        times = np.bincount(group, np.concatenate([x[1] for x in self.held]), len(at)).astype(np.int64)
+        keep = times >= self.least
+        pieces = pa.concat_arrays([x[2] for x in self.held]).take(pa.array(at[keep]))
+        self.held = []
+        yield pa.RecordBatch.from_arrays([pieces, pa.array(times[keep])], ["piece", "times"])
+
+
 def held_out(ids: list, modulus: int) -> np.ndarray:
     """Whether crc32 of each id as text leaves remainder 2; a null id is not held out."""
     return np.array([i is not None and zlib.crc32(str(i).encode()) % modulus == 2 for i in ids], bool)

@@ -23,12 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.llm.storage import most_frequent, stored
-from souk.llm.texts import BLOCK, powers, groups, mix
+from souk.llm.texts import BLOCK, Counted, groups, mix, powers
 
 FREQUENT = 1 << 19
 """Pieces whose numbers of tokens travel to the tasks: 8 MB at most."""
-HELD = 1 << 20
-"""Distinct pieces of single blocks that a task collects before it merges them and passes them on."""
 SPACE, LETTER, NUMBER, MARK = range(4)
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 
@@ -143,24 +141,12 @@ def _decoded(batch: pa.RecordBatch) -> list[str]:
 def _distinct(specials: list[str]):
     """Distinct pieces and how often a task's texts hold them."""
 
-    def merged(held: list[tuple[np.ndarray, np.ndarray, list[str]]]) -> pa.RecordBatch:
-        _, first, group = np.unique(np.concatenate([x[0] for x in held]), return_index=True, return_inverse=True)
-        times = np.bincount(group, np.concatenate([x[1] for x in held]), len(first)).astype(np.int64)
-        pieces = pa.array([p for x in held for p in x[2]], pa.string()).take(pa.array(first))
-        return pa.RecordBatch.from_arrays([pieces, pa.array(times)], ["piece", "times"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, held = Splitter(specials), []
+        splitter, counted = Splitter(specials), Counted(pa.string())
         for batch in groups(batches):
             for found in splitter.blocks(_decoded(batch)):
-                hashes, first, times = np.unique(found.hashes, return_index=True, return_counts=True)
-                ends = zip(found.starts[first].tolist(), found.starts[first + 1].tolist(), strict=True)
-                held.append((hashes, times, [found.joined[a:b] for a, b in ends]))
-            if sum(len(x[0]) for x in held) > HELD:
-                yield merged(held)
-                held = []
-        if held:
-            yield merged(held)
+                yield from counted.add(found.joined, found.hashes, found.starts[:-1], found.starts[1:])
+        yield from counted.rest()
 
     return run
 
@@ -173,7 +159,7 @@ def _encoded(tokenizer: str):
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already share the machine's cores
         encoder = Tokenizer.from_str(tokenizer)
-        for batch in groups(batches, "piece"):
+        for batch in groups(batches, "piece", BLOCK // 4):
             pieces = batch.column("piece").to_pylist()
             tokens = [len(x) for x in encoder.encode_batch_fast(pieces, add_special_tokens=False)]
             hashes = _hashes(_codes("".join(pieces)), np.cumsum([0, *map(len, pieces)]))
