@@ -35,17 +35,26 @@ def boilerplate_lines(documents: DataFrame, host: str = "source", max_ratio: flo
     return frequent.groupBy("host", "copy").agg(F.collect_list("line").alias("lines"))
 
 
+def without_lines(text: Column, lines: Column) -> tuple[Column, Column]:
+    """A text without the lines that have the given hashes, and how many went."""
+    every = F.split(text, "\n")
+    left = F.filter(every, lambda x: ~F.array_contains(lines, F.xxhash64(F.trim(x))) | (F.trim(x) == ""))
+    return (
+        F.when(lines.isNull(), text).otherwise(F.array_join(left, "\n")),
+        F.when(lines.isNull() | text.isNull(), 0).otherwise(F.size(every) - F.size(left)),
+    )
+
+
 def drop_boilerplate(documents: DataFrame, host: str = "source", max_ratio: float = 0.05, min_pages: int = 3, copy: str | None = None) -> DataFrame:
     """Drop a host's boilerplate lines from the ``text`` of its pages.
 
-    Returns the given columns with the new text, and ``dropped_lines``.  Null
-    texts stay null, blank lines stay, and a text whose lines all go is empty.
+    Returns the given columns with the new text, and ``dropped_lines``, which
+    replaces a given column of that name.  Null texts stay null, blank lines stay,
+    and a text whose lines all go is empty.
     """
-    found = boilerplate_lines(documents, host, max_ratio, min_pages, copy).select(F.col("host").alias("_host"), F.col("copy").alias("_of"), F.col("lines").alias("_lines"))
-    same = (F.col(copy) if copy else F.xxhash64("text")) == F.col("_of")
-    joined = documents.join(found, (F.coalesce(F.col(host), F.lit("")) == F.col("_host")) & same, "left")
-    lines = F.split("text", "\n")
-    left = F.filter(lines, lambda x: ~F.array_contains("_lines", F.xxhash64(F.trim(x))) | (F.trim(x) == ""))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    dropped = F.when(F.col("_lines").isNull() | F.col("text").isNull(), 0).otherwise(F.size(lines) - F.size(left))
-    return joined.select(*[text.alias("text") if c == "text" else documents[c] for c in documents.columns], dropped.alias("dropped_lines"))
+    found = boilerplate_lines(documents, host, max_ratio, min_pages, copy)
+    pages = documents.select(F.struct("*").alias("page"), F.coalesce(F.col(host), F.lit("")).alias("host"), (F.col(copy) if copy else F.xxhash64("text")).alias("copy"))
+    text, dropped = without_lines(F.col("page")["text"], F.col("lines"))
+    new = pages.join(found, ["host", "copy"], "left").select("page", text.alias("text"), dropped.alias("dropped"))
+    kept = [F.col("text") if c == "text" else F.col("page")[c].alias(c) for c in documents.columns if c != "dropped_lines"]
+    return new.select(*kept, F.col("dropped").alias("dropped_lines"))

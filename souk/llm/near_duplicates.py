@@ -6,8 +6,8 @@ signatures that differ in at most 17 values have a chunk with at most one
 difference, so each chunk is indexed five times, once for each value that may
 differ.  Documents that meet under a key are compared on their full shingle
 sets: first each with the least id under the key, which settles whole groups of
-copies with one comparison a document, and then groups that are still apart
-although they share a key, block by block.
+copies with one comparison a document, then groups that share a key by one member
+each, and last all members of groups that are still apart, block by block.
 """
 
 from __future__ import annotations
@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.llm.storage import stored
+from souk.llm.storage import bit_table, stored
 from souk.llm.texts import Words, groups, mix, words
 
 CHUNKS, CHUNK = 9, 5
 BLOCK_IDS = 256
+FILTER_WORDS = 1 << 18
+"""64-bit words of the filter of wanted documents: 2 MB, however many there are."""
 _ODD = mix(np.arange(1, CHUNKS * CHUNK + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -81,11 +83,26 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1).view(np.int64)), pa.array(ids)], ["key", "id"])
 
 
-def _full_sets(width: int):
+def _bits_of(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the filter keeps an id: a 64-bit word and a bit of it."""
+    place = mix(ids.view(np.uint64) + np.uint64(1))
+    return (place >> np.uint64(6)) % np.uint64(FILTER_WORDS), np.uint64(1) << (place & np.uint64(63))
+
+
+def _id_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        slot, mask = _bits_of(batch.column("id").to_numpy(zero_copy_only=False))
+        yield pa.RecordBatch.from_arrays([pa.array(slot.view(np.int64)), pa.array(mask.view(np.int64))], ["slot", "mask"])
+
+
+def _full_sets(width: int, table: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in groups(batches):
-            sets = _sets(words(batch.column("text").to_pylist()), width)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "shingles"])
+        for whole in batches:
+            known = whole.filter(whole.column("doc_id").is_valid())
+            slot, mask = _bits_of(known.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64))
+            for batch in groups([known.filter(pa.array((table[slot] & mask) != 0))]):
+                sets = _sets(words(batch.column("text").to_pylist()), width)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "shingles"])
 
     return run
 
@@ -135,19 +152,41 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     named = signed.where("doc_id is not null and n_shingles > 0")
     classes = stored(named.groupBy(content).agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature")), "classes")
     keys = stored(classes.select("id", "signature").mapInArrow(_keys, "key long, id long"), "keys")
-    hubs = keys.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    met = stored(keys.join(hubs, "key").where("id <> a").select("a", F.col("id").alias("b")).distinct(), "pairs")
-    links = _linked(source, met, width, percent)
+    hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    met = stored(keys.join(hubs, "key").groupBy("id").agg(F.min("hub").alias("hub"), F.collect_list("key").alias("keys")), "met")
+    # First each id with its least partner, then groups that still share a key, by
+    # one member each, and last all members of groups that may yet belong together.
+    links = _linked(source, met.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")), width, percent)
     grouped = components(links)
-    missed = _links_between_groups(source, met, grouped, width, percent)
-    if not missed.isEmpty():
-        grouped = components(links.unionByName(missed))
+    apart = _groups_under_keys(met.join(grouped, "id", "left").select(F.explode("keys").alias("key"), F.coalesce("component", "id").alias("component"), "id"))
+    if not apart.isEmpty():
+        links = links.unionByName(_linked(source, _neighbours(apart).select("near.a", "near.b"), width, percent))
+        grouped = components(links)
+        apart = _groups_under_keys(apart.join(grouped, "id", "left").select("key", F.coalesce(grouped["component"], apart["component"]).alias("component"), "id"))
+        missed = _links_between_groups(source, met.select("id"), apart, grouped, width, percent)
+        if not missed.isEmpty():
+            grouped = components(links.unionByName(missed))
     of_class = classes.join(grouped, "id", "left").select(*content, F.coalesce("component", "id").alias("component"))
     joined = signed.join(of_class, content, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
+def _groups_under_keys(rows: DataFrame) -> DataFrame:
+    """(key, component, id): one member of each group under the keys that several share."""
+    members = rows.groupBy("key", "component").agg(F.min("id").alias("id"))
+    shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    return stored(members.join(shared, "key", "left_semi"), "groups-under-keys")
+
+
+def _neighbours(apart: DataFrame) -> DataFrame:
+    """Pairs (a, b) of groups that share a key with its least group, once each, and
+    a pair of their members, ``near``."""
+    least = apart.groupBy("key").agg(F.min(F.struct("component", "id")).alias("least"))
+    pairs = apart.join(least, "key").where("component <> least.component")
+    return pairs.groupBy(F.col("least.component").alias("a"), F.col("component").alias("b")).agg(F.min(F.struct(F.col("least.id").alias("a"), F.col("id").alias("b"))).alias("near"))
+
+
 def _links_of_blocks(percent: int):
     """Links from each id of one block to the other's groups, one for each group."""
 
@@ -172,36 +211,43 @@ def _links_of_blocks(percent: int):
     return run
 
 
-def _links_between_groups(source: DataFrame, met: DataFrame, grouped: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between groups whose texts met under a key but hold no link so far.
+def _links_between_groups(source: DataFrame, ids: DataFrame, apart: DataFrame, grouped: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between groups that share a key but hold no link so far.
 
-    All ids under a key met its least id, so ids that share a key are in one
-    family: a component of the meetings.  Families of several groups are cut into
-    blocks of about ``BLOCK_IDS`` ids, and every two blocks are compared by one
-    task, which returns links only.
+    Groups under a key are one family, with all that are connected to them.  The
+    ids of a family are cut into blocks of about ``BLOCK_IDS``, those of a large
+    group into blocks of their own.  Blocks of different groups are compared by one
+    task for each two, which returns links only.
     """
-    family = components(met).withColumnRenamed("component", "family")
-    placed = family.join(grouped, "id", "left").select("id", "family", F.coalesce("component", "id").alias("component"))
-    parts = placed.groupBy("family", "component").agg(F.count("*").alias("n"))
-    open_families = parts.groupBy("family").agg(F.count("*").alias("parts"), F.sum("n").alias("size")).where("parts > 1 and size > 2")
-    held = stored(placed.join(open_families.select("family", "size"), "family"), "families")
-    sets = _sets_of(source, held.select(F.col("id").alias("doc_id")), width)
-    block = F.pmod(F.hash("id"), F.ceil(F.col("size") / BLOCK_IDS).cast("int"))
-    blocks = stored(held.join(sets, "id").groupBy("family", block.alias("block")).agg(F.collect_list(F.struct("id", "component", "shingles")).alias("ids")), "blocks")
-    others = blocks.select("family", F.col("block").alias("other"), F.col("ids").alias("others"))
-    both = blocks.join(others, "family").where("block <= other").select("ids", "others")
+    family = components(_neighbours(apart)).select(F.col("id").alias("component"), F.col("component").alias("family"))
+    placed = ids.join(grouped, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    sizes = placed.join(family, "component", "left_semi").groupBy("component").agg(F.count("*").alias("size"))
+    large = F.col("size") > BLOCK_IDS
+    known = family.join(sizes, "component").withColumn("own", F.when(large, F.col("component")))
+    small = known.where(~large).groupBy(F.col("family").alias("of")).agg(F.sum("size").alias("others"))
+    blocks_of = known.join(small, F.col("family") == F.col("of"), "left").select("component", "family", "own", F.ceil(F.when(large, F.col("size")).otherwise(F.col("others")) / BLOCK_IDS).cast("int").alias("blocks"))
+    held = stored(placed.join(blocks_of, "component"), "families")
+    sets = _sets_of(source, held.select("id"), width)
+    block = F.struct(F.coalesce("own", F.lit(-1)).alias("own"), F.pmod(F.hash("id"), F.col("blocks")).alias("part"))
+    blocks = stored(held.join(sets, "id").groupBy("family", "own", block.alias("block")).agg(F.collect_list(F.struct("id", "component", "shingles")).alias("ids")), "blocks")
+    others = blocks.select("family", F.col("own").alias("other_own"), F.col("block").alias("other"), F.col("ids").alias("others"))
+    both = blocks.join(others, "family").where("block <= other and (own is null or other_own is null or own <> other_own)").select("ids", "others")
     return stored(both.mapInArrow(_links_of_blocks(percent), "a long, b long"), "links")
 
 
 def _sets_of(source: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """(id, shingles): the full shingle sets of some documents."""
-    sets = source.join(ids, "doc_id", "left_semi").mapInArrow(_full_sets(width), "id long, shingles binary")
-    return stored(sets.dropDuplicates(["id"]), "shingle-sets")
+    """(id, shingles): the full shingle sets of some documents.
+
+    A bit filter of bounded size keeps most other texts from being moved.
+    """
+    table = bit_table(ids.mapInArrow(_id_bits, "slot long, mask long"), FILTER_WORDS)
+    sets = source.mapInArrow(_full_sets(width, table), "id long, shingles binary")
+    return stored(sets.join(ids, "id", "left_semi").dropDuplicates(["id"]), "shingle-sets")
 
 
 def _linked(source: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = _sets_of(source, wanted, width)
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))

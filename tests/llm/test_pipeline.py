@@ -28,3 +28,14 @@ def test_near_copies_reach_the_next_stage_whole(spark):
     docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
     found = {r.doc_id: r.text for r in corpus_pipeline.drop_boilerplate(spark, docs, "").collect()}
     assert found == {i: t.removeprefix("home news contact\n") for i, t in enumerate(texts)}
+
+
+def test_repeated_rows_leave_one_and_odd_rows_pass(spark):
+    """Made-up rows: an exactly repeated row, nulls in every column and a column of its own."""
+    rows = [(1, "one two three four five six", "en", "s", 27, "x")] * 3 + [(2, None, None, None, None, None), (3, "seven eight nine ten eleven twelve", "en", None, 34, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, lines string")
+    plain = corpus_pipeline.drop_boilerplate(spark, docs, "")
+    assert sorted(map(str, plain.collect())) == sorted(map(str, docs.collect()))
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, plain, "").collect()) == [1, 2, 3]
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        assert stage(spark, docs.limit(0), "").count() == 0
