@@ -31,29 +31,40 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source: str) -> D
     return _only(docs, found.where((F.col("lang_pred") != "und") & (F.col("coverage") >= LEAST_COVERAGE)))
 
 
+def _lines_by_document(pages: DataFrame) -> DataFrame:
+    """(doc_id, lines): hashes of the boilerplate lines that each page loses."""
+    lines = boilerplate.boilerplate_lines(pages, copy="copy")
+    named = pages.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), "copy").join(lines, ["host", "copy"])
+    return named.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
+
+
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drop each source's boilerplate lines.
 
     Near copies of a page count as one page to each other, so what they share
     stays and the next stage keeps one of them whole.  Only pages that would lose
     lines are compared.  A text of nothing but boilerplate stays as it was."""
-    losing = boilerplate.drop_boilerplate(docs).where("dropped_lines > 0").select("doc_id").distinct()
-    grouped = near_duplicates.near_duplicates(docs.join(losing, "doc_id", "left_semi"))
-    copies = grouped.groupBy("doc_id").agg(F.min("component_id").alias("_group"))
-    marked = docs.join(copies, "doc_id", "left").withColumn("_copy", F.coalesce("_group", F.xxhash64("text")))
-    cleaned = boilerplate.drop_boilerplate(marked.withColumn("_whole", F.col("text")), copy="_copy")
-    changed = (F.col("dropped_lines") > 0) & F.col("text").rlike(r"\S")
-    return cleaned.select(*[
-        F.when(changed, F.col("text")).otherwise(F.col("_whole")).alias(c) if c == "text"
-        else F.when(changed, F.length("text").cast(docs.schema[c].dataType)).otherwise(F.col(c)).alias(c) if c == "n_chars"
-        else F.col(c)
-        for c in docs.columns
-    ])
+    pages = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("copy"))
+    losing = stored(pages.select("doc_id", "text").join(_lines_by_document(pages), "doc_id", "left_semi"), "losing-pages")
+    grouped = near_duplicates.near_duplicates(losing).groupBy("doc_id").agg(F.min("component_id").alias("group"))
+    marked = pages.join(grouped, "doc_id", "left").select("doc_id", "source", "text", F.coalesce("group", "copy").alias("copy"))
+    lines = stored(_lines_by_document(marked), "lines-to-drop").select(F.col("doc_id").alias("of"), F.col("lines").alias("lines"))
+    whole = docs.select(F.struct("*").alias("page")).join(lines, F.col("page")["doc_id"] == F.col("of"), "left")
+    text, dropped = boilerplate.without_lines(F.col("page")["text"], F.col("lines"))
+    new = whole.select("page", F.when((dropped > 0) & text.rlike(r"\S"), text).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return new.select(*[F.coalesce(changed[c], F.col("page")[c]).alias(c) if c in changed else F.col("page")[c].alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keep the first document of each group that shares 80 % of five-word runs."""
-    return _only(docs, near_duplicates.near_duplicates(docs).where("kept"))
+    """Keep the first document of each group that shares 80 % of five-word runs,
+    and one row of each document."""
+    kept = _only(docs, near_duplicates.near_duplicates(docs).where("kept"))
+    repeated = stored(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
