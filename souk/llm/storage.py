@@ -6,16 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.session import work_dir
+from souk.session import stored
 
-
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared work folder and read it back, so that lost
-    executors never cause its lineage to run again."""
-    spark = frame.sparkSession
-    path = work_dir(spark, name)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+__all__ = ["bit_table", "most_frequent", "stored"]
 
 
 def bit_table(bits: DataFrame, size: int) -> np.ndarray:
