@@ -181,6 +181,19 @@ def clean_payments(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_order_items(raw: DataFrame) -> DataFrame:
+    """Distinct rows; a missing quantity is 1 and a missing price comes from the
+    subtotal (half cents away from zero).  Rows without a quantity of 1 or more
+    and a price of 0 or more are dropped.  The subtotal is always recomputed."""
+    items = distinct_rows(raw).withColumn("quantity", F.coalesce("quantity", F.lit(1))).filter(F.col("quantity") >= 1)
+    price = F.coalesce("unit_price", F.round(F.col("subtotal") / F.col("quantity"), 2)).cast("decimal(12,2)")
+    return items.withColumn("unit_price", price).filter(F.col("unit_price") >= 0).select(
+        "id", "order_id", "product_id", "quantity", "unit_price",
+        (F.col("quantity") * F.col("unit_price")).cast("decimal(22,2)").alias("subtotal"),
+        *_keep_position(raw),
+    )
+
+
 CLEANERS = {
     "vendors": clean_vendors,
     "products": clean_products,

@@ -9,6 +9,7 @@ are checked here, table-wide, before one append:
 * ``insert_ignore`` skips rows that collide on a unique key with a stored
   row or an earlier accepted one, exactly as inserting row by row would;
 * ``load_table`` applies all of it all-or-nothing and appends once;
+* ``load_valid_rows`` judges each row alone and quarantines the bad ones;
 * ``assign_ids`` hands out gapless increasing ids without a global sort;
 * ``cascade_delete`` removes rows with everything that depends on them.
 """
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 from souk.functions import parse_iso_date
 from souk.functions.times import ISO_DATE_PATTERN
 from souk.schema import SPECS, TableSpec
-from souk.session import checkpoint_root
+from souk.session import checkpoint_root, stored
 from souk.sources.tables import POSITION
 
 
@@ -251,8 +252,9 @@ def ensure_table(spark: SparkSession, path: str, spec: TableSpec) -> None:
 
 
 def read_target(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """A stored warehouse table (see ``ensure_table``)."""
-    return spark.read.schema(table_schema(spec)).parquet(path)
+    """A stored warehouse table (see ``ensure_table``), with the rows that streams
+    keep in folders of their own below it."""
+    return spark.read.schema(table_schema(spec)).option("recursiveFileLookup", "true").parquet(path)
 
 
 def load_table(incoming: DataFrame, spec: TableSpec, target_path: str, parents: dict[str, DataFrame],
@@ -264,31 +266,66 @@ def load_table(incoming: DataFrame, spec: TableSpec, target_path: str, parents:
     non-NULL foreign key has no row in ``parents``.  Nothing of a rejected
     batch is written.
     """
-    spark = incoming.sparkSession
-    incoming = incoming.persist()
-    try:
-        flagged = with_violation_flag(incoming, spec)
-        counts = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if("violates").alias("bad")).first()
-        attempted, violating = int(counts["n"]), int(counts["bad"])
-        if violating:
-            return LoadResult(spec.name, "rejected", attempted, 0, 0, violating, "column rules broken")
-        stored = read_target(spark, target_path, spec)
-        keys = tuple(k[0] for k in spec.unique_keys if len(k) == 1)
-        accepted = conform(insert_ignore(stored, incoming, keys, order), spec).persist()
-        try:
-            for fk in spec.foreign_keys:
-                parent = parents.get(fk.parent)
-                if parent is None:
-                    continue
-                if not missing_parents(accepted, fk.column, parent, fk.parent_column).isEmpty():
-                    return LoadResult(spec.name, "rejected", attempted, 0, 0, 0, f"{fk.column} has no parent")
-            inserted = accepted.count()
-            accepted.write.mode("append").parquet(target_path)
-        finally:
-            accepted.unpersist()
-        return LoadResult(spec.name, "loaded", attempted, inserted, attempted - inserted, 0)
-    finally:
-        incoming.unpersist()
+    flagged = with_violation_flag(incoming, spec)
+    counts = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if("violates").alias("bad")).first()
+    attempted, violating = int(counts["n"]), int(counts["bad"])
+    if violating:
+        return LoadResult(spec.name, "rejected", attempted, 0, 0, violating, "column rules broken")
+    accepted = _accepted(incoming, spec, target_path, order)
+    for fk in spec.foreign_keys:
+        parent = parents.get(fk.parent)
+        if parent is not None and not missing_parents(accepted, fk.column, parent, fk.parent_column).isEmpty():
+            return LoadResult(spec.name, "rejected", attempted, 0, 0, 0, f"{fk.column} has no parent")
+    inserted = accepted.count()
+    accepted.write.mode("append").parquet(target_path)
+    return LoadResult(spec.name, "loaded", attempted, inserted, attempted - inserted, 0)
+
+
+def _accepted(incoming: DataFrame, spec: TableSpec, target_path: str, order: str) -> DataFrame:
+    """The rows that an insert-ignore into the table accepts, in its columns and
+    stored once, so that they are checked, counted and appended without being
+    found again."""
+    keys = tuple(k[0] for k in spec.unique_keys if len(k) == 1)
+    target = read_target(incoming.sparkSession, target_path, spec)
+    return stored(conform(insert_ignore(target, incoming, keys, order), spec), f"accepted-{spec.name}")
+
+
+def judge_rows(incoming: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
+    """``incoming`` plus ``__broken``: an array of (column_name, rule), one for each
+    column rule that a row breaks and each foreign key without a parent row."""
+    judged, missing = incoming.withColumn("__broken", _broken_rules(incoming, spec)), []
+    for i, fk in enumerate(spec.foreign_keys):
+        keys = parent_keys(parents[fk.parent], fk.parent_column).select(F.col("__parent_key").alias(f"__parent_{i}"))
+        judged = judged.join(keys, F.col(fk.column) == F.col(f"__parent_{i}"), "left")
+        lost = F.col(fk.column).isNotNull() & F.col(f"__parent_{i}").isNull()
+        missing.append(F.when(lost, F.struct(F.lit(fk.column).alias("column_name"), F.lit("foreign_key").alias("rule"))))
+    if missing:
+        judged = judged.withColumn("__broken", F.concat("__broken", F.array_compact(F.array(*missing))))
+    return judged.select(*incoming.columns, "__broken")
+
+
+def load_valid_rows(incoming: DataFrame, spec: TableSpec, target_path: str, parents: dict[str, DataFrame],
+                    quarantine_path: str, load_id: str, order: str = POSITION) -> LoadResult:
+    """Insert the valid rows of ``incoming`` into the table at ``target_path``.
+
+    A row that breaks a column rule, or whose foreign key no row of ``parents``
+    has, goes to the quarantine table instead, with its table, the reason and its
+    values as JSON; it keeps no other row out.  Valid rows that collide with a stored or
+    earlier row on a unique key are skipped, so a rerun inserts nothing.
+    """
+    judged = stored(judge_rows(incoming, spec, parents), f"judged-{spec.name}")
+    bad = F.size("__broken") > 0
+    counts = judged.agg(F.count(F.lit(1)).alias("n"), F.count_if(bad).alias("bad")).first()
+    values = [c for c in incoming.columns if c != order]
+    reasons = F.array_join(F.transform("__broken", lambda b: F.concat_ws(": ", b["column_name"], b["rule"])), ", ")
+    judged.filter(bad).select(
+        F.lit(load_id).alias("load_id"), F.lit(spec.name).alias("table_name"), "id", reasons.alias("reason"),
+        F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).alias("row"),
+    ).write.mode("append").parquet(quarantine_path)
+    accepted = _accepted(judged.filter(~bad).drop("__broken"), spec, target_path, order)
+    inserted = accepted.count()
+    accepted.write.mode("append").parquet(target_path)
+    return LoadResult(spec.name, "loaded", counts["n"], inserted, counts["n"] - counts["bad"] - inserted, counts["bad"])
 
 
 def load_results_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
@@ -384,6 +421,17 @@ def cascade_delete(tables: dict[str, DataFrame], name: str, ids: list[int]) -> d
     return left
 
 
+def delete_with_dependents(tables: dict[str, DataFrame], ids: dict[str, list[int]]) -> dict[str, DataFrame]:
+    """``cascade_delete`` of rows of several tables.  An id that no row of its
+    table has deletes nothing, whatever refers to it."""
+    left = tables
+    for name, wanted in ids.items():
+        found = tables[name].filter(F.col("id").isin(*wanted)).select("id").distinct().collect()
+        if found:
+            left = cascade_delete(left, name, [r["id"] for r in found])
+    return left
+
+
 def cascade_delete_vendors(tables: dict[str, DataFrame], vendor_ids: list[int],
                            summary: DataFrame | None = None) -> dict[str, DataFrame]:
     """``cascade_delete`` of vendors, refused while the daily summary still has

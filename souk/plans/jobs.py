@@ -11,19 +11,20 @@ the session's checkpoint root and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.operators import cleaning, dashboard, loading, quality, reports
 from souk.plans import dashboard as dashboard_job
-from souk.plans import etl, load, nightly, reporting
+from souk.plans import etl, load, nightly, reporting, warehouse
 from souk.schema import CLEAN_SCHEMAS, SPECS
-from souk.session import work_dir
+from souk.session import stored, work_dir
 from souk.sources.events import RecordFolder, read_order_event_table, read_order_events
 from souk.sources.tables import POSITION, read_raw
 from souk.streaming import events as stream_events
-from souk.streaming import ingest, live_counts, publish
+from souk.streaming import ingest, live_counts, live_revenue, publish
 
 # The dashboard window and vendor the named dashboard queries show: the
 # first half of 2024 and the marketplace's largest seller.
@@ -47,7 +48,8 @@ def raw(spark: SparkSession, source: str, table: str, with_position: bool = Fals
 
 def clean(spark: SparkSession, source: str, table: str, with_position: bool = False) -> DataFrame:
     """A cleaned table by its short name."""
-    return cleaning.CLEANERS[table](raw(spark, source, table, with_position))
+    cleaner = cleaning.clean_order_items if table == "order_items" else cleaning.CLEANERS[table]
+    return cleaner(raw(spark, source, table, with_position))
 
 
 # ------------------------------------------------------------------ cleaning
@@ -72,6 +74,10 @@ def clean_payments(spark: SparkSession, source: str) -> DataFrame:
     return clean(spark, source, "payments")
 
 
+def clean_order_items(spark: SparkSession, source: str) -> DataFrame:
+    return clean(spark, source, "order_items")
+
+
 def cleaning_audit(spark: SparkSession, source: str) -> DataFrame:
     return cleaning.cleaning_audit({t: raw(spark, source, t) for t in RAW_NAMES})
 
@@ -216,7 +222,7 @@ def quality_report(spark: SparkSession, source: str) -> DataFrame:
 # ------------------------------------------------------------------- loading
 
 def _clean_frames(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    return {t: clean(spark, source, t, with_position=True) for t in RAW_NAMES}
+    return {t: stored(clean(spark, source, t, with_position=True), f"clean-{t}") for t in RAW_NAMES}
 
 
 def constraint_violations(spark: SparkSession, source: str) -> DataFrame:
@@ -266,15 +272,14 @@ def insert_ignore_customers(spark: SparkSession, source: str) -> DataFrame:
 def load_all(spark: SparkSession, source: str) -> DataFrame:
     """Clean the exports and load them into a fresh warehouse; returns the
     per-table outcome."""
-    warehouse = f"{work_dir(spark, 'warehouse')}"
-    return load.load_frames(spark, _clean_frames(spark, source), warehouse)
+    return load.load_frames(spark, _clean_frames(spark, source), work_dir(spark, "warehouse"))
 
 
 def table_row_counts(spark: SparkSession, source: str) -> DataFrame:
     """Rows of the five warehouse tables after a full load from empty."""
-    warehouse = f"{work_dir(spark, 'warehouse')}"
-    load.load_frames(spark, _clean_frames(spark, source), warehouse).collect()
-    return load.warehouse_row_counts(spark, warehouse)
+    target = work_dir(spark, "warehouse")
+    load.load_frames(spark, _clean_frames(spark, source), target).collect()
+    return load.warehouse_row_counts(spark, target)
 
 
 def cascade_delete_vendors(spark: SparkSession, source: str) -> DataFrame:
@@ -397,8 +402,48 @@ def publish_order_events(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(out).select("topic", F.col("value").cast("string").alias("value"))
 
 
+def late_event_share(spark: SparkSession, source: str) -> DataFrame:
+    """Share of order events per day that arrive more than an hour late."""
+    return stream_events.late_event_share(_parsed_table(spark, source))
+
+
+def _live(spark: SparkSession, source: str, name: str, result: Callable[..., DataFrame]) -> DataFrame:
+    """Stream the whole topic through a live result and return its last state."""
+    out = work_dir(spark, name)
+    for t in ("customers", "vendors"):
+        clean(spark, source, t).select("id").distinct().write.parquet(f"{out}/{t}")
+    known = [spark.read.schema("id long").parquet(f"{out}/{t}") for t in ("customers", "vendors")]
+    live = result(read_order_events(spark, _event_source(source)), *known)
+    live_counts.emit_counts_to_folder(live, f"{out}/result", f"{out}/checkpoint", available_now=True).awaitTermination()
+    return live_counts.latest_counts(spark, f"{out}/result")
+
+
+def live_hourly_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """Orders and revenue per hour of event time, each message counted once."""
+    return _live(spark, source, "live-revenue", live_revenue.hourly_revenue)
+
+
+def live_order_sessions(spark: SparkSession, source: str) -> DataFrame:
+    """Each customer's orders in quick succession, to check bursts for fraud."""
+    return _live(spark, source, "live-sessions", live_revenue.order_sessions)
+
+
 # ---------------------------------------------------------------- whole jobs
 
+def load_valid_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Load the valid rows of all six tables into a fresh warehouse."""
+    out = work_dir(spark, "warehouse")
+    return warehouse.load_valid(spark, warehouse.clean_frames(spark, source), f"{out}/tables", f"{out}/quarantine")
+
+
+def warehouse_reports(spark: SparkSession, source: str) -> DataFrame:
+    """The five standard reports over a fresh warehouse with the streamed orders."""
+    out = work_dir(spark, "warehouse")
+    warehouse.load_valid(spark, warehouse.clean_frames(spark, source), f"{out}/tables", f"{out}/quarantine")
+    warehouse.stream_orders(spark, _event_source(source), f"{out}/tables", f"{out}/stream")
+    return warehouse.warehouse_reports(spark, f"{out}/tables", f"{out}/reports")
+
+
 def run_etl(spark: SparkSession, source: str) -> DataFrame:
     """Clean the five exports into a fresh folder; returns the audit."""
     return etl.run_etl(spark, source, f"{work_dir(spark, 'etl')}/clean")

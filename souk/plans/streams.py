@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
         def table(name: str) -> DataFrame:
             return read_table(spark, args.clean, name, schema=CLEAN_SCHEMAS[name])
 
-        query = start_ingestion(events, table("orders"), lambda: table("customers"), lambda: table("vendors"),
+        query = start_ingestion(events, lambda: table("orders"), lambda: table("customers"), lambda: table("vendors"),
                                 args.out.rstrip("/"), args.checkpoint,
                                 available_now=args.available_now, interval=None if args.available_now else "5 seconds")
     query.awaitTermination()

@@ -6,9 +6,10 @@ orders with ids above the largest stored id; the rest go to a rejects table
 with a reason.  Both are written to one folder per micro-batch, replaced as a
 whole, so a replayed micro-batch (the sink is at-least-once) writes the same
 rows again instead of adding them, and a restarted query resumes from its
-checkpoint.  Ids are numbered without a global sort (``assign_ids``), and
-each batch leaves a one-row mark of its last id so the next batch starts
-from it without scanning what was ingested before.
+checkpoint.  Ids are numbered without a global sort (``assign_ids``).  Every
+micro-batch looks up the largest stored id, so orders that others store
+meanwhile keep theirs, and records where its own ids begin before it writes, so
+a replay gives the same ones.
 """
 
 from __future__ import annotations
@@ -46,33 +47,47 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-MARK_SCHEMA = T.StructType([T.StructField("last_id", T.LongType()), T.StructField(BATCH, T.LongType())])
+MARK_SCHEMA = T.StructType([T.StructField("floor", T.LongType()), T.StructField("last_id", T.LongType()),
+                            T.StructField(BATCH, T.LongType())])
 REJECT_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
     T.StructField("reason", T.StringType()), T.StructField(BATCH, T.LongType()),
 ])
 
 
-def prepare_output(spark: SparkSession, out: str) -> None:
+def prepare_output(spark: SparkSession, out: str, orders: str | None = None) -> None:
     """Create the three output tables (empty) so every read finds them; an
     append of no rows leaves earlier batches alone."""
-    for name, schema in (("orders", INGESTED_SCHEMA), ("rejects", REJECT_SCHEMA), ("marks", MARK_SCHEMA)):
-        spark.createDataFrame([], schema).write.mode("append").partitionBy(BATCH).parquet(f"{out}/{name}")
+    for path, schema in ((orders or f"{out}/orders", INGESTED_SCHEMA), (f"{out}/rejects", REJECT_SCHEMA),
+                         (f"{out}/marks", MARK_SCHEMA)):
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(BATCH).parquet(path)
 
 
-def _id_floor(spark: SparkSession, marks_out: str, batch_id: int, base_max: int) -> int:
-    """The largest id handed out before ``batch_id``.
+Table = DataFrame | Callable[[], DataFrame]
+
+
+def _opened(table: Table) -> DataFrame:
+    return table if isinstance(table, DataFrame) else table()
 
-    Every batch records its last id in a one-row mark, and ids only grow, so
-    the previous batch's mark is enough; only when it is absent are all
-    earlier marks read.  This batch's own mark is never read, so a replay
-    hands out the same ids.
+
+def _id_floor(spark: SparkSession, out: str, orders: str, batch_id: int, base: int | Table) -> int:
+    """The id after which the orders of ``batch_id`` are numbered.
+
+    A batch that already wrote orders keeps the number it recorded.  Any other
+    takes the largest id that earlier batches or the stored orders hold now.
+    Only ids above the previous batch's are looked for, so Parquet's statistics
+    rule out most of a large table.
     """
-    marks = _read(spark, marks_out, MARK_SCHEMA)
-    previous = marks.filter(F.col(BATCH) == batch_id - 1).agg(F.max("last_id")).first()[0]
-    if previous is None:
-        previous = marks.filter(F.col(BATCH) < batch_id).agg(F.max("last_id")).first()[0]
-    return max(base_max, previous or 0)
+    marks = _read(spark, f"{out}/marks", MARK_SCHEMA)
+    own = marks.filter(F.col(BATCH) == batch_id).agg(F.max("floor")).first()[0]
+    if own is not None and not _read(spark, orders, INGESTED_SCHEMA).filter(F.col(BATCH) == batch_id).isEmpty():
+        return own
+    known = marks.filter(F.col(BATCH) == batch_id - 1).agg(F.max("last_id")).first()[0]
+    if known is None:
+        known = marks.filter(F.col(BATCH) < batch_id).agg(F.max("last_id")).first()[0] or 0
+    if isinstance(base, int):
+        return max(base, known)
+    return _opened(base).filter(F.col("id") > known).agg(F.coalesce(F.max("id"), F.lit(known).cast("long"))).first()[0]
 
 
 def _replace_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -80,60 +95,49 @@ def _replace_batch(df: DataFrame, batch_id: int, path: str) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, base_max: int, customers: DataFrame, vendors: DataFrame,
-                 out: str) -> None:
+def ingest_batch(batch: DataFrame, batch_id: int, base: int | Table, customers: DataFrame, vendors: DataFrame,
+                 out: str, orders: str | None = None) -> None:
     """Process one micro-batch (idempotent for a given ``batch_id``).
 
-    ``base_max`` is the largest id of the stored orders table; ``out`` holds
-    the appended orders, the rejects and the per-batch id marks.
+    ``base`` is the stored orders table or its largest id; ``out`` holds
+    the rejects, the per-batch id marks and, unless ``orders`` names another
+    folder, the appended orders.
     """
-    spark = batch.sparkSession
+    spark, orders = batch.sparkSession, orders or f"{out}/orders"
     judged = with_reject_reason(events_to_orders(parse_order_events(batch)), customers, vendors).persist()
     try:
-        floor = _id_floor(spark, f"{out}/marks", batch_id, base_max)
+        floor = _id_floor(spark, out, orders, batch_id, base)
         accepted = judged.filter(F.col("reason").isNull()).drop("reason")
         numbered = assign_ids(accepted, "partition", "offset", start_after=floor).persist()
         try:
-            _replace_batch(numbered.select(*ORDER_COLUMNS, "partition", "offset"), batch_id, f"{out}/orders")
+            last = numbered.agg(F.lit(floor).alias("floor"), F.coalesce(F.max("id"), F.lit(floor)).alias("last_id"))
+            _replace_batch(last, batch_id, f"{out}/marks")
+            _replace_batch(numbered.select(*ORDER_COLUMNS, "partition", "offset"), batch_id, orders)
             _replace_batch(judged.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason"),
                            batch_id, f"{out}/rejects")
-            last = numbered.agg(F.coalesce(F.max("id"), F.lit(floor)).alias("last_id"))
-            _replace_batch(last, batch_id, f"{out}/marks")
         finally:
             numbered.unpersist()
     finally:
         judged.unpersist()
 
 
-def stored_max_id(orders: DataFrame) -> int:
-    """Largest id of the stored orders table, 0 when it is empty."""
-    return int(orders.agg(F.coalesce(F.max("id"), F.lit(0).cast("long"))).first()[0])
-
-
-Table = DataFrame | Callable[[], DataFrame]
-
-
-def _opened(table: Table) -> DataFrame:
-    return table if isinstance(table, DataFrame) else table()
-
-
-def start_ingestion(events: DataFrame, base_orders: DataFrame, customers: Table, vendors: Table,
+def start_ingestion(events: DataFrame, base_orders: Table, customers: Table, vendors: Table,
                     out: str, checkpoint: str, available_now: bool = False,
-                    interval: str | None = None) -> StreamingQuery:
+                    interval: str | None = None, orders: str | None = None) -> StreamingQuery:
     """Start the ingestion query over a stream of order-event records.
 
-    The stored orders' largest id is read once when the query starts; the
-    new orders go under ``out``, and ``all_orders`` is the table of both.
+    The new orders go under ``out``, and ``all_orders`` is the table of both; or
+    they go to the folder ``orders`` below the stored table's own folder, and every
+    reader of that table sees them.
 
-    ``customers`` and ``vendors`` may be functions that open the tables.  They
-    are then opened for every micro-batch, so a query that runs for weeks accepts
-    new customers and goes on after a table was replaced.
+    The tables may be functions that open them.  They are then opened for every
+    micro-batch, so a query that runs for weeks accepts new customers, never gives
+    an id that was stored meanwhile, and goes on after a table was replaced.
     """
-    base_max = stored_max_id(base_orders)
-    prepare_output(events.sparkSession, out)
+    prepare_output(events.sparkSession, out, orders)
     writer = (
         events.writeStream.foreachBatch(
-            lambda batch, batch_id: ingest_batch(batch, batch_id, base_max, _opened(customers), _opened(vendors), out)
+            lambda batch, batch_id: ingest_batch(batch, batch_id, base_orders, _opened(customers), _opened(vendors), out, orders)
         )
         .option("checkpointLocation", checkpoint)
     )

@@ -66,7 +66,7 @@ def emit_counts_to_folder(counts: DataFrame, folder: str, checkpoint: str, avail
 
 
 def latest_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest snapshot below ``folder``: (vendor_id, status, count)."""
+    """The newest snapshot below ``folder``, in the columns that were written."""
     snapshots = spark.read.parquet(folder)
     newest = snapshots.agg(F.max("snapshot")).first()[0]
-    return snapshots.where(F.col("snapshot").eqNullSafe(F.lit(newest))).select("vendor_id", "status", "count")
+    return snapshots.where(F.col("snapshot").eqNullSafe(F.lit(newest))).drop("snapshot", "slot")
