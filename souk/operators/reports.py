@@ -128,6 +128,24 @@ def monthly_vendor_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
+def vendor_payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per vendor and month of the order date: orders and revenue next to the
+    completed payments of those orders, with unpaid and over-paid orders.
+
+    Payments are summed by order id before they meet the orders, and order rows
+    with one id are one order in a group, so no payment counts twice there.
+    """
+    paid = payments.filter("status = 'completed' and order_id is not null").groupBy(F.col("order_id").alias("id")).agg(revenue_sum("amount").alias("paid"))
+    by_id = orders.filter(F.col("order_date").isNotNull()).groupBy(
+        "id", "vendor_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")
+    ).agg(F.count(F.lit(1)).alias("rows"), revenue_sum().alias("cents"))
+    return by_id.join(paid, "id", "left").groupBy("vendor_id", "year", "month").agg(
+        F.sum("rows").alias("total_orders"), F.sum("cents").alias("cents"), F.coalesce(F.sum("paid"), F.lit(0)).alias("paid"),
+        F.count_if(F.col("paid").isNull()).alias("unpaid_orders"), F.count_if(F.col("paid") > F.col("cents")).alias("overpaid_orders"),
+    ).select("vendor_id", "year", "month", "total_orders", cents_to_decimal("cents").alias("total_revenue"),
+             cents_to_decimal("paid").alias("paid_amount"), "unpaid_orders", "overpaid_orders")
+
+
 def orders_per_category(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct orders with at least one item in each product category.
 

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.operators import cleaning, dashboard, loading, quality, reports
+from souk.operators import cleaning, customers, dashboard, loading, products, quality, reports, spelling
 from souk.plans import dashboard as dashboard_job
 from souk.plans import etl, load, nightly, reporting, warehouse
 from souk.schema import CLEAN_SCHEMAS, SPECS
@@ -32,6 +33,11 @@ DASHBOARD_START = dt.date(2024, 1, 1)
 DASHBOARD_END = dt.date(2024, 6, 30)
 DASHBOARD_VENDOR = 7
 
+# From this day on the named queries recommend products and forecast sales.
+FORECAST_DAY = dt.date(2024, 10, 1)
+# Rows that the named query for deletions removes.
+DELETED = {"customers": [5, 12], "orders": [15, 20, 32], "products": [3]}
+
 RAW_NAMES = {
     "vendors": "raw_vendors",
     "products": "raw_products",
@@ -127,6 +133,53 @@ def daily_sales_summary(spark: SparkSession, source: str) -> DataFrame:
     return reports.read_daily_sales_summary(spark, path)
 
 
+def vendor_payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    return reports.vendor_payment_reconciliation(clean(spark, source, "orders"), clean(spark, source, "payments"))
+
+
+# ---------------------------------------------------- customers and products
+
+def merge_customers(spark: SparkSession, source: str) -> DataFrame:
+    """Master ids of customers with shared e-mails; writes the orders under them."""
+    orders = stored(clean(spark, source, "orders"), "clean-orders")
+    masters = stored(customers.merge_customers(clean(spark, source, "customers"), orders), "master-ids")
+    customers.orders_of_masters(orders, masters).write.parquet(work_dir(spark, "orders-of-masters"))
+    return masters
+
+
+def customer_retention(spark: SparkSession, source: str) -> DataFrame:
+    return customers.customer_retention(clean(spark, source, "orders"), clean(spark, source, "customers"))
+
+
+def customer_value_scores(spark: SparkSession, source: str) -> DataFrame:
+    return customers.customer_value_scores(clean(spark, source, "orders"), clean(spark, source, "customers"))
+
+
+def bought_together(spark: SparkSession, source: str) -> DataFrame:
+    return products.bought_together(clean(spark, source, "order_items"), clean(spark, source, "products"))
+
+
+def recommend_products(spark: SparkSession, source: str) -> DataFrame:
+    """Ten products for every customer, learned from purchases before the forecast day."""
+    catalogue = clean(spark, source, "products")
+    bought = products.purchases(clean(spark, source, "orders"), clean(spark, source, "order_items"), clean(spark, source, "customers"), catalogue)
+    earlier = bought.filter(F.col("bought_at") < F.lit(FORECAST_DAY).cast("timestamp_ntz")).select("customer_id", "product_id")
+    return products.recommend_products(stored(earlier, "purchases"), catalogue)
+
+
+def restock_products(spark: SparkSession, source: str) -> DataFrame:
+    return products.restock_products(clean(spark, source, "products"), clean(spark, source, "order_items"), clean(spark, source, "orders"), FORECAST_DAY)
+
+
+def harmonize_spellings(spark: SparkSession, source: str) -> DataFrame:
+    """Canonical spellings of the clean tables; writes the tables with them."""
+    tables = {t: clean(spark, source, t) for t in RAW_NAMES}
+    found, out = stored(spelling.spellings(tables), "spellings"), work_dir(spark, "harmonized")
+    for name, rows in tables.items():
+        spelling.harmonize(rows, name, found).write.parquet(f"{out}/{name}")
+    return found
+
+
 # ----------------------------------------------------------------- dashboard
 
 def _orders_in_window(spark: SparkSession, source: str, vendor_id: int | None = None) -> DataFrame:
@@ -282,6 +335,24 @@ def table_row_counts(spark: SparkSession, source: str) -> DataFrame:
     return load.warehouse_row_counts(spark, target)
 
 
+def _written_after_delete(spark: SparkSession, tables: dict[str, DataFrame], remaining: dict[str, DataFrame]) -> DataFrame:
+    """Write the remaining rows and return per table the rows removed and left."""
+    out, parts = work_dir(spark, "after-delete"), []
+    for name, rows in tables.items():
+        remaining[name].write.mode("overwrite").parquet(f"{out}/{name}")
+        before = rows.agg(F.count(F.lit(1)).alias("n"))
+        left = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("n")).scalar()
+        parts.append(before.select(F.lit(name).alias("table_name"), (F.col("n") - left).alias("rows_removed"), left.alias("rows_left")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def delete_with_dependents(spark: SparkSession, source: str) -> DataFrame:
+    """Delete some customers, orders and products with all rows that depend on them."""
+    tables = {t: stored(clean(spark, source, t), f"clean-{t}") for t in ("customers", "products", "orders")}
+    tables |= {"order_items": raw(spark, source, "order_items"), "payments": clean(spark, source, "payments")}
+    return _written_after_delete(spark, tables, loading.delete_with_dependents(tables, DELETED))
+
+
 def cascade_delete_vendors(spark: SparkSession, source: str) -> DataFrame:
     """Delete vendor 7 with its products, orders, their items and payments;
     write the six remaining tables and return rows removed and left."""
@@ -289,19 +360,8 @@ def cascade_delete_vendors(spark: SparkSession, source: str) -> DataFrame:
     tables["order_items"] = raw(spark, source, "order_items")
     summary = spark.createDataFrame([], "summary_date date, vendor_id bigint")
     remaining = loading.cascade_delete_vendors(tables, [DASHBOARD_VENDOR], summary)
-    out = work_dir(spark, "after-delete")
-    parts = []
-    for name in ("vendors", "products", "customers", "orders", "order_items", "payments"):
-        path = f"{out}/{name}"
-        remaining[name].write.mode("overwrite").parquet(path)
-        before = tables[name].agg(F.count(F.lit(1)).alias("n"))
-        left = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n")).scalar()
-        parts.append(before.select(F.lit(name).alias("table_name"), (F.col("n") - left).alias("rows_removed"),
-                                   left.alias("rows_left")))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    order = ("vendors", "products", "customers", "orders", "order_items", "payments")
+    return _written_after_delete(spark, {t: tables[t] for t in order}, remaining)
 
 
 def assign_order_ids(spark: SparkSession, source: str) -> DataFrame:
