@@ -15,8 +15,8 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 _FOLDERS = (_HERE, _HERE.parent / "streaming")
 _BUILDING_BLOCKS = (
-    "clean_vendors", "clean_products", "clean_customers", "clean_orders", "clean_payments", "parsed_orders",
-    "parsed_events", "event_orders", "judged_events",
+    "clean_vendors", "clean_products", "clean_customers", "clean_orders", "clean_payments", "clean_order_items", "parsed_orders",
+    "parsed_events", "event_orders", "judged_events", "message_orders",
 )
 
 

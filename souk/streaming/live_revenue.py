@@ -32,8 +32,7 @@ def hourly_revenue(events: DataFrame, customers: DataFrame, vendors: DataFrame)
 def order_sessions(events: DataFrame, customers: DataFrame, vendors: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each customer's orders at most ``gap_minutes`` apart, directly or through
     others: (customer_id, session_start, session_end, orders, vendors, revenue)."""
-    gap = f"{gap_minutes * 60_000_000 + 1} microseconds"  # a session's window ends before this much time passed
-    return unique_orders(events, customers, vendors).groupBy("customer_id", F.session_window("order_date", gap)).agg(
+    return unique_orders(events, customers, vendors).groupBy("customer_id", F.session_window("order_date", f"{gap_minutes} minutes")).agg(
         F.min("order_date").alias("session_start"), F.max("order_date").alias("session_end"),
         F.count(F.lit(1)).alias("orders"), F.size(F.collect_set("vendor_id")).cast("long").alias("vendors"),
         F.sum("total_amount").cast("decimal(22,2)").alias("revenue"),

@@ -18,6 +18,8 @@ LAZY_QUERIES = [
     "avg_order_value_by_vendor", "payment_status_share", "orders_per_category", "constraint_violations",
     "foreign_key_violations", "assign_order_ids", "encode_order_events", "events_to_orders",
     "rejected_order_events", "payment_method_share", "monthly_vendor_revenue",
+    "clean_order_items", "customer_retention", "vendor_payment_reconciliation", "bought_together", "restock_products", "late_event_share",
+    "customer_value_scores", "recommend_products",
 ]
 
 
