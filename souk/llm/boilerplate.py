@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 SHORT = 7
 """Words up to which a line may recur by chance."""
+LEAST_RATIO = 1e-5
+"""Share of a host's pages that a line of any length must exceed."""
 
 
 def _lines(text: Column) -> Column:
@@ -19,7 +21,8 @@ def boilerplate_lines(documents: DataFrame, host: str = "source", max_ratio: flo
     """Lines on more than ``max_ratio`` of a host's pages, and on ``min_pages`` at least.
 
     The ratio halves with each word of a line above seven, since long lines don't
-    recur by chance.  A page and its copies are one page to each other: what only
+    recur by chance, but not below ``LEAST_RATIO``: on a very large host, a few
+    pages with a common quotation are no boilerplate.  A page and its copies are one page to each other: what only
     they repeat is their content.  Copies have the same text, or the same value
     of the column ``copy``.  Returns host, copy and ``lines``, the hashes of the
     lines to drop there.  Pages without a host count as one host.
@@ -29,7 +32,8 @@ def boilerplate_lines(documents: DataFrame, host: str = "source", max_ratio: flo
     lines = pages.select("host", "copy", F.explode_outer(_lines(F.col("text"))).alias("found")).select("host", "copy", "found.*").where("line is not null")
     of_copies = lines.groupBy("host", "line", "copy").agg(F.count("*").alias("own"), F.max("words").alias("words"))
     seen = of_copies.groupBy("host", "line").agg(F.sum("own").alias("n")).where(F.col("n") >= min_pages)
-    least = max_ratio * F.col("pages") / F.pow(F.lit(2.0), F.greatest(F.col("words") - SHORT, F.lit(0)))
+    ratio = F.greatest(max_ratio / F.pow(F.lit(2.0), F.greatest(F.col("words") - SHORT, F.lit(0))), F.lit(min(LEAST_RATIO, max_ratio)))
+    least = ratio * F.col("pages")
     others = F.col("n") - F.col("own") + 1
     frequent = of_copies.join(seen, ["host", "line"]).join(totals, "host").where((others >= min_pages) & (others > least))
     return frequent.groupBy("host", "copy").agg(F.collect_list("line").alias("lines"))

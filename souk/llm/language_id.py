@@ -1,8 +1,8 @@
 """Language identification with a bit-sliced Bloom filter of letter n-grams.
 
-One table of slots holds a bitmask of languages.  An n-gram sets its
-language's bit in three slots; the AND of the three masks returns every
-language that may contain it.  A text's hits per language, less the share that
+A table of slots holds a bitmask of languages, one table for every 64 of them.
+An n-gram sets its language's bit in three slots; the AND of the three masks
+returns every language that may contain it.  A text's hits per language, less the share that
 the filter returns by chance, decide its language.
 """
 
@@ -72,22 +72,25 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class LanguageFilter:
-    """Slots of language bitmasks; bit i stands for ``languages[i]``."""
+    """Slots of language bitmasks; bit i of table k stands for ``languages[64 * k + i]``."""
 
     languages: list[str]
-    table: np.ndarray
+    tables: np.ndarray
 
     def predict(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chance = np.array([np.mean(self.table >> np.uint64(i) & np.uint64(1)) ** len(_SHIFTS) for i in range(len(self.languages))])
+        has = lambda masks, i: masks[i // 64] >> np.uint64(i % 64) & np.uint64(1)
+        chance = np.array([np.mean(has(self.tables, i)) ** len(_SHIFTS) for i in range(len(self.languages))])
         for batch in groups(batches):
             codes, starts = _ngrams(batch.column("text").to_pylist())
-            masks = ~np.zeros(len(codes), np.uint64)
+            masks = [~np.zeros(len(codes), np.uint64) for _ in self.tables]
             for shift in _SHIFTS:
-                masks &= self.table[(codes >> np.uint64(shift)) % np.uint64(SLOTS)]
+                slots = (codes >> np.uint64(shift)) % np.uint64(SLOTS)
+                for mask, table in zip(masks, self.tables, strict=True):
+                    mask &= table[slots]
             sizes = np.diff(starts)
             share = np.zeros((len(sizes), len(self.languages)))
             for i in range(len(self.languages)):
-                hits = np.concatenate(([0], np.cumsum(masks >> np.uint64(i) & np.uint64(1), dtype=np.int64)))[starts]
+                hits = np.concatenate(([0], np.cumsum(has(masks, i), dtype=np.int64)))[starts]
                 share[:, i] = np.maximum(np.diff(hits) / np.maximum(sizes, 1) - chance[i], 0) / (1 - chance[i] + 1e-12)
             best = share.argmax(1) if self.languages else np.zeros(len(sizes), int)
             top = share.max(1, initial=0)
@@ -108,24 +111,24 @@ def learn_languages(labelled: DataFrame, min_share: float = 2e-6, min_ratio: flo
 
     An n-gram counts as a language's own if it makes up ``min_share`` of the
     language's n-grams and its share is at least ``min_ratio`` of the largest
-    share that it has in any language.  Up to 64 languages.
+    share that it has in any language.  Each further 64 languages add a table of 8 MB.
     """
     rows = labelled.where("lang is not null and text is not null").select("lang", "text")
     counts = rows.mapInArrow(_count, "lang string, code long, times long").groupBy("code", "lang").agg(F.sum("times").alias("times"))
     counts = stored(counts, "language-ngrams")
     totals = counts.groupBy("lang").agg(F.sum("times").alias("all")).orderBy("lang").collect()
-    if len(totals) > 64:
-        raise ValueError("a mask holds at most 64 languages")
     languages = [row["lang"] for row in totals]
     if not languages:
-        return LanguageFilter([], np.zeros(SLOTS, np.uint64))
+        return LanguageFilter([], np.zeros((1, SLOTS), np.uint64))
     known = F.create_map(*[F.lit(x) for i, row in enumerate(totals) for x in (row["lang"], row["all"])])
-    bit = F.create_map(*[F.lit(x) for i, lang in enumerate(languages) for x in (lang, int(np.uint64(1 << i).astype(np.int64)))])
-    shares = counts.select("code", bit[F.col("lang")].alias("bit"), (F.col("times") / known[F.col("lang")]).alias("share"))
-    per_code = shares.groupBy("code").agg(F.collect_list(F.struct("bit", "share")).alias("languages"), F.max("share").alias("most"))
+    number = F.create_map(*[F.lit(x) for i, lang in enumerate(languages) for x in (lang, i)])
+    shares = counts.select("code", number[F.col("lang")].alias("number"), (F.col("times") / known[F.col("lang")]).alias("share"))
+    per_code = shares.groupBy("code").agg(F.collect_list(F.struct("number", "share")).alias("languages"), F.max("share").alias("most"))
     own = per_code.select("code", F.explode("languages").alias("own"), "most").where(f"own.share >= {min_share} and own.share >= {min_ratio} * most")
     slots = F.array(*[F.pmod(F.shiftrightunsigned("code", s), F.lit(SLOTS)) for s in _SHIFTS])
-    return LanguageFilter(languages, bit_table(own.select(F.explode(slots).alias("slot"), F.col("own.bit").alias("mask")), SLOTS))
+    bits = own.select(F.explode(slots).alias("slot"), "own.number").selectExpr(f"slot + {SLOTS}L * (number div 64) as slot", "shiftleft(1L, number % 64) as mask")
+    count = -(-len(languages) // 64)
+    return LanguageFilter(languages, bit_table(bits, count * SLOTS).reshape(count, SLOTS))
 
 
 def predict_languages(documents: DataFrame, model: LanguageFilter) -> DataFrame:
