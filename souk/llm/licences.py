@@ -1,7 +1,12 @@
-"""Licence texts and notices in documents, by the word runs that they share with known wordings."""
+"""Licence texts and notices in documents.
+
+MinHash bands find the documents and windows of text that may hold a known
+wording; the word runs that both share then give the exact containment.
+"""
 
 from __future__ import annotations
 
+import math
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -10,6 +15,9 @@ from pyspark.sql import functions as F
 WIDTH = 5
 """Words in a shingle."""
 
+MISS = 1e-6
+"""Chance that no band finds a window that holds just enough of a wording."""
+
 TEXTS = Path(__file__).parent / "licence_texts"
 """The full texts of licences, without title and copyright line where these vary."""
 
@@ -50,36 +58,52 @@ def _shingled(rows: DataFrame) -> DataFrame:
     return split.withColumn("shingles", F.when(F.size("words") >= WIDTH, runs)).drop("text", "words")
 
 
-def licence_templates(spark, wordings: list[tuple[str, str, bool]]) -> DataFrame:
-    """One row per distinct shingle of each wording, with the wording's ``size`` in shingles."""
+def band_count(containment: float) -> int:
+    """Bands needed so that at most ``MISS`` of the matching windows stay unseen.
+
+    A band is one MinHash value: the wording's least shingle in an order of the
+    band's own.  A window that holds a share of the shingles holds that one with
+    the same chance.
+    """
+    return 1 if containment >= 1 else math.ceil(math.log(MISS) / math.log(1 - containment))
+
+
+def licence_templates(spark, wordings: list[tuple[str, str, bool]], bands: int) -> DataFrame:
+    """One row per distinct shingle of each wording, with the wording's ``size`` in
+    shingles and whether the shingle stands for a ``band``."""
     rows = spark.createDataFrame([(k, *x) for k, x in enumerate(wordings)], "template int, licence string, text string, whole boolean")
     trimmed = rows.withColumn("text", F.regexp_replace("text", r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
-    named = ["template", "licence", "whole"]
-    split = _shingled(trimmed).select(*named, F.array_distinct("shingles").alias("all"))
-    return split.select(*named, F.size("all").alias("size"), F.explode_outer("all").alias("shingle")).where("shingle is not null")
+    split = _shingled(trimmed).withColumn("all", F.array_distinct("shingles"))
+    least = lambda band: F.array_min(F.transform("all", lambda s: F.struct(F.xxhash64(s, F.lit(band)), s.alias("shingle"))))["shingle"]
+    signed = split.withColumn("signature", F.array(*[least(band) for band in range(bands)]))
+    each = signed.select("template", "licence", "whole", "signature", F.size("all").alias("size"), F.explode_outer("all").alias("shingle")).where("shingle is not null")
+    return each.withColumn("band", F.array_contains("signature", F.col("shingle"))).drop("signature")
 
 
 def find_licences(documents: DataFrame, wordings: list[tuple[str, str, bool]] | None = None, containment: float = 0.8) -> DataFrame:
     """Documents (doc_id, text) that hold a licence's text or notice.
 
     Each template (``known_licences`` unless given) is looked for in overlapping
-    windows of twice its length.  A window is a match if it contains
+    windows of twice its length.  Only windows that share a MinHash band with it
+    are compared (see ``band_count``).  Such a window is a match if it contains
     ``containment`` of the template's shingles, or all of a notice's.  Licences
     quote each other and share passages, so a match goes if most of it belongs to
     a longer match of another licence.  Returns doc_id, licence, containment and first_word of the
     longest match, one row per document and licence.  Null texts and texts of
     fewer than five words match nothing.
     """
-    templates = licence_templates(documents.sparkSession, known_licences() if wordings is None else wordings)
-    # the outer form adds no filter on the arrays, which would compute them a second time
-    placed = _shingled(documents.select("doc_id", "text")).select("doc_id", F.posexplode_outer("shingles").alias("place", "shingle"))
-    met = placed.join(F.broadcast(templates), "shingle")  # some ten thousand rows, however many documents
+    templates = licence_templates(documents.sparkSession, known_licences() if wordings is None else wordings, band_count(containment))
+    signatures = [row["shingle"] for row in templates.where("band").select("shingle").distinct().collect()]
+    # a condition instead of a filter, and the outer form, since a filter would compute the arrays a second time
+    retrieved = F.when(F.exists("shingles", lambda s: s.isin(signatures)), F.col("shingles"))
+    placed = _shingled(documents.select("doc_id", "text")).withColumn("shingles", retrieved).select("doc_id", F.posexplode_outer("shingles").alias("place", "shingle"))
+    met = placed.join(F.broadcast(templates), "shingle")  # as small as the list of wordings, however many documents
     window = F.floor(F.col("place") / F.col("size"))
     windows = met.withColumn("window", F.explode(F.array(window - 1, window)))
     held = windows.groupBy("doc_id", "licence", "template", "window").agg(
-        F.max("whole").alias("whole"), F.max("size").alias("size"), F.size(F.collect_set("shingle")).alias("held"), F.min("place").alias("first_word"), F.collect_set("place").alias("places")
+        F.max("band").alias("band"), F.max("whole").alias("whole"), F.max("size").alias("size"), F.size(F.collect_set("shingle")).alias("held"), F.min("place").alias("first_word"), F.collect_set("place").alias("places")
     )
-    matched = held.where(F.col("held") >= F.when(F.col("whole"), 1.0).otherwise(containment) * F.col("size"))
+    matched = held.where("band").where(F.col("held") >= F.when(F.col("whole"), 1.0).otherwise(containment) * F.col("size"))
     match = F.struct("licence", "held", (F.col("held") / F.col("size")).alias("containment"), "first_word", "places")
     best = matched.groupBy("doc_id", "licence").agg(F.min_by(match, F.struct(-F.col("held"), "first_word")).alias("match"))
     of_document = best.groupBy("doc_id").agg(F.collect_list("match").alias("matches"))  # at most one for each licence
