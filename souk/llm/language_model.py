@@ -1,7 +1,7 @@
 """A gated recurrent language model over words, trained and applied on Spark.
 
-The output softmax is factored by class.  The 4,096 most frequent words form
-classes of 128 and get their probability within the class from the network.  All
+The output softmax is factored by class.  The 1,024 most frequent words form
+classes of 32 and get their probability within the class from the network.  All
 other words fall into 16 classes by their last two letters; within these, a
 word's share comes from its count in the whole training corpus.  Training is truncated
 backpropagation through time: every task trains on its own documents, from
@@ -26,7 +26,7 @@ from souk.llm.texts import groups, held_out, mix, words
 
 END = np.uint64(0x5EED0E2D)
 """Stands for the end of a text among word hashes."""
-NETWORK_WORDS, CLASS_WORDS, TAIL_CLASSES = 4096, 128, 16
+NETWORK_WORDS, CLASS_WORDS, TAIL_CLASSES = 1024, 32, 16
 LISTED_WORDS = 1 << 17
 """Most frequent words whose counts every task holds; others are joined."""
 HIDDEN, WINDOW, LANES = 16, 32, 128
