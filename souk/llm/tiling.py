@@ -14,14 +14,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.llm.storage import bit_table, stored
-from souk.llm.texts import groups, words
+from souk.llm.texts import Words, groups, words
 
 FILTER_WORDS = 1 << 18
 """64-bit words of the seed filter: 2 MB, whatever the size of the benchmark."""
+PAIRS = 1 << 20
+"""Pairs of equal places that a comparison holds at once."""
 
 
 def _slots(seeds: np.ndarray) -> list[np.ndarray]:
@@ -37,7 +39,7 @@ def _items(least: int):
                 [
                     batch.column("item_id"),
                     pa.array([found.hashes[a:b].view(np.int64) for a, b in zip(found.starts, found.starts[1:])], pa.list_(pa.int64())),
-                    pa.array([np.unique(seeds[a:b]).view(np.int64) for a, b in zip(starts, starts[1:])], pa.list_(pa.int64())),
+                    pa.array([seeds[a:b].view(np.int64) for a, b in zip(starts, starts[1:])], pa.list_(pa.int64())),
                 ],
                 ["item_id", "item_words", "seeds"],
             )
@@ -77,40 +79,62 @@ def _candidates(table: np.ndarray, least: int):
     return run
 
 
+def _common_runs(document: np.ndarray, item: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts in the document and the item, and lengths, of the longest common runs.
+
+    A run starts at a pair of equal places after different words and ends before
+    different words.  Pairs are looked at in blocks, so a text that repeats itself
+    takes time, but no more memory than it has runs.
+    """
+    seeds, of_item = (Words(x.view(np.uint64), x, np.array([0, len(x)])).shingles(least)[0] for x in (document, item))
+    order = np.argsort(of_item, kind="stable")
+    first = np.searchsorted(of_item[order], seeds)
+    times = np.searchsorted(of_item[order], seeds, "right") - first
+    at = np.flatnonzero(times)
+    starts, ends = [], []
+    for block in np.split(at, np.flatnonzero(np.diff(np.cumsum(times[at]) // PAIRS)) + 1):
+        n = times[block]
+        i = np.repeat(block, n)
+        j = order[np.repeat(first[block] - np.cumsum(n) + n, n) + np.arange(len(i))]
+        opens = (i == 0) | (j == 0) | (document[i - 1] != item[j - 1])
+        after_i, after_j = i + least, j + least
+        closes = (after_i == len(document)) | (after_j == len(item)) | (document[after_i % len(document)] != item[after_j % len(item)])
+        starts.append(np.stack((i[opens], j[opens])))
+        ends.append(np.stack((i[closes], j[closes])))
+    # Along a diagonal, starts and ends take turns.
+    (i, j), (last, last_j) = (np.concatenate(x, axis=1) for x in (starts, ends))
+    by_start, by_end = np.lexsort((i, i - j)), np.lexsort((last, last - last_j))
+    return i[by_start], j[by_start], last[by_end] - i[by_start] + least
+
+
 def tiles(document: np.ndarray, item: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """Greedy tiles (start in document, start in item, length), longest first.
 
     Ties go to the earliest place in the document, then in the item.
     """
-    places: dict[bytes, list[int]] = {}
-    for j in range(len(item) - least + 1):
-        places.setdefault(item[j : j + least].tobytes(), []).append(j)
-    common = np.isin(document, item)
-    run = np.convolve(common, np.ones(least, int), "valid") == least if len(document) >= least else np.zeros(0, bool)
-    diagonals: dict[int, list[int]] = {}
-    for i in np.flatnonzero(run).tolist():
-        for j in places.get(document[i : i + least].tobytes(), ()):
-            diagonals.setdefault(i - j, []).append(i)
-    heap = []
-    for shift, starts in diagonals.items():
-        first = starts[0]
-        for now, later in zip(starts, [*starts[1:], -1], strict=True):
-            if later != now + 1:
-                heap.append((-(now - first + least), first, first - shift))
-                first = later
-    heapq.heapify(heap)
+    if min(len(document), len(item)) < least:
+        return []
+    starts, item_starts, sizes = _common_runs(document, item, least)
+    order = np.lexsort((item_starts, starts, -sizes))
+    whole = ((-int(sizes[k]), int(starts[k]), int(item_starts[k])) for k in order)
     free_a, free_b, out = np.ones(len(document), bool), np.ones(len(item), bool), []
-    while heap:
-        size, i, j = heapq.heappop(heap)
+    parts: list[tuple[int, int, int]] = []
+    following, left = next(whole, None), len(item)
+    while left >= least and (following or parts):
+        if parts and (following is None or parts[0] < following):
+            size, i, j = heapq.heappop(parts)
+        else:
+            (size, i, j), following = following, next(whole, None)
         free = free_a[i : i - size] & free_b[j : j - size]
         if free.all():
             free_a[i : i - size] = free_b[j : j - size] = False
+            left += size
             out.append((i, j, -size))
             continue
         edges = np.flatnonzero(np.diff(np.concatenate(([0], free.view(np.int8), [0]))))
         for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
             if b - a >= least:
-                heapq.heappush(heap, (a - b, i + a, j + a))
+                heapq.heappush(parts, (a - b, i + a, j + a))
     return out
 
 
@@ -134,6 +158,20 @@ def _tile(least: int, coverage: float):
     return run
 
 
+def _rare_seeds(seeds: DataFrame, found: DataFrame, least: int, coverage: float) -> DataFrame:
+    """(item_row, seed) without each item's most frequent seeds.
+
+    Tiles that cover an item well enough hold at least ``coverage / least`` seeds
+    for each of its words.  So many, less one, can go without losing a match, and
+    a phrase that most documents share rarely pairs them all with its items.
+    """
+    frequency = found.select(F.explode("seeds").alias("seed")).groupBy("seed").agg(F.count("*").alias("documents"))
+    places = seeds.groupBy("item_row", "seed").agg(F.count("*").alias("places"), F.first("size").alias("size"))
+    so_far = F.sum("places").over(Window.partitionBy("item_row").orderBy(F.desc("documents"), "seed"))
+    ranked = places.join(frequency, "seed").withColumn("so_far", so_far)
+    return ranked.where(F.col("so_far") >= F.col("size") * (coverage / least) * (1 - 1e-9)).select("item_row", "seed")
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least: int = 5, coverage: float = 0.8) -> DataFrame:
     """Pairs of a document and a test item that it contains.
 
@@ -143,12 +181,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: int = 5, cover
     words or more cover ``coverage`` of the item's words.  Null texts and items
     of fewer than ``least`` words match nothing; of repeated rows one pair is left.
     """
-    items = stored(benchmark.select("item_id", F.col("text").cast("binary").alias("text")).mapInArrow(_items(least), "item_id long, item_words array<long>, seeds array<long>"), "items")
-    seeds = items.select("item_id", F.explode("seeds").alias("seed"))
+    read = benchmark.select("item_id", F.col("text").cast("binary").alias("text")).mapInArrow(_items(least), "item_id long, item_words array<long>, seeds array<long>")
+    items = stored(read.withColumn("item_row", F.monotonically_increasing_id()), "items")
+    seeds = items.select("item_row", F.size("item_words").alias("size"), F.explode("seeds").alias("seed"))
     table = bit_table(seeds.select("seed").mapInArrow(_filter_bits, "slot long, mask long"), FILTER_WORDS)
     source = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
     found = stored(source.mapInArrow(_candidates(table, least), "doc_id long, doc_words array<long>, seeds array<long>").withColumn("row", F.monotonically_increasing_id()), "candidates")
-    pairs = found.select("row", F.explode("seeds").alias("seed")).join(seeds, "seed").select("row", "item_id").distinct()
-    both = found.select("row", "doc_id", "doc_words").join(pairs, "row").join(items.select("item_id", "item_words"), "item_id")
+    pairs = found.select("row", F.explode("seeds").alias("seed")).join(_rare_seeds(seeds, found, least, coverage), "seed").select("row", "item_row").distinct()
+    both = found.select("row", "doc_id", "doc_words").join(pairs, "row").join(items.select("item_row", "item_id", "item_words"), "item_row")
     leaks = both.select("doc_id", "item_id", "doc_words", "item_words").mapInArrow(_tile(least, coverage), "doc_id long, item_id long, covered_words long, tiles int, coverage double, first_word long")
     return leaks.dropDuplicates(["doc_id", "item_id"])
