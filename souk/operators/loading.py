@@ -140,25 +140,28 @@ def foreign_key_violations(child: DataFrame, table_name: str, column: str, paren
     )
 
 
+def _keys_without_parent(child: DataFrame, column: str, parent: DataFrame, parent_column: str = "id") -> DataFrame:
+    """The distinct non-NULL values ``__missing`` of a key that no parent has.
+
+    Keys are grouped together with the parents' before they move, so a parent of
+    very many rows never gathers them in one task.  The few missing keys are stored,
+    so that the planner knows their size and sends them to the rows."""
+    keys = child.select(F.col(column).alias("__missing"), F.lit(False).alias("__parent"))
+    both = keys.union(parent.select(F.col(parent_column), F.lit(True))).filter(F.col("__missing").isNotNull())
+    known = both.groupBy("__missing").agg(F.bool_or("__parent").alias("__known"))
+    return stored(known.filter(~F.col("__known")).select("__missing"), "missing-keys")
+
+
 def foreign_key_violations_of(child: DataFrame, table_name: str,
                               keys: list[tuple[str, DataFrame]]) -> DataFrame:
-    """``foreign_key_violations`` for several keys of one child table in one
-    pass over it: each (column, parent) pair is a left join with the
-    parent's distinct ids, and the unmatched non-NULL keys are exploded into
-    violation rows.  A row breaking two keys gives two rows."""
-    joined = child
-    misses = []
-    for i, (column, parent) in enumerate(keys):
-        marker = f"__found_{i}"
-        ids = parent_keys(parent).withColumn(marker, F.lit(True)).withColumnRenamed("__parent_key", f"__key_{i}")
-        joined = joined.join(ids, joined[column] == ids[f"__key_{i}"], "left")
-        misses.append(F.when(F.col(column).isNotNull() & F.col(marker).isNull(),
-                             F.struct(F.lit(column).alias("column_name"),
-                                      F.col(column).cast("long").alias("key_value"))))
-    return (
-        joined.select("id", F.explode(F.filter(F.array(*misses), lambda m: m.isNotNull())).alias("m"))
-        .select(F.lit(table_name).alias("table_name"), "id", "m.column_name", "m.key_value")
-    )
+    """``foreign_key_violations`` for several (column, parent) keys of one child
+    table, which should be stored.  A row breaking two keys gives two rows."""
+    found = []
+    for column, parent in keys:
+        missing = _keys_without_parent(child, column, parent)
+        found.append(child.join(missing, F.col(column) == F.col("__missing"), "left_semi").select(
+            F.lit(table_name).alias("table_name"), "id", F.lit(column).alias("column_name"), F.col(column).cast("long").alias("key_value")))
+    return reduce(DataFrame.unionByName, found)
 
 
 # ------------------------------------------------------------ insert ignore

@@ -291,9 +291,11 @@ def constraint_violations(spark: SparkSession, source: str) -> DataFrame:
 
 def foreign_key_violations(spark: SparkSession, source: str) -> DataFrame:
     """Rows whose non-NULL foreign key has no parent among the clean rows."""
-    vendors, products = clean(spark, source, "vendors"), clean(spark, source, "products")
-    customers, orders = clean(spark, source, "customers"), clean(spark, source, "orders")
-    payments, items = clean(spark, source, "payments"), raw(spark, source, "order_items")
+    vendors, customers = clean(spark, source, "vendors"), clean(spark, source, "customers")
+    products = stored(clean(spark, source, "products").select("id", "vendor_id"), "product-keys")
+    orders = stored(clean(spark, source, "orders").select("id", "customer_id", "vendor_id"), "order-keys")
+    payments = stored(clean(spark, source, "payments").select("id", "order_id"), "payment-keys")
+    items = raw(spark, source, "order_items")
     parts = [
         loading.foreign_key_violations_of(products, "products", [("vendor_id", vendors)]),
         loading.foreign_key_violations_of(orders, "orders", [("customer_id", customers), ("vendor_id", vendors)]),

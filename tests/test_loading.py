@@ -186,3 +186,14 @@ def test_several_foreign_keys_in_one_pass(spark):
     got = sorted(tuple(r) for r in loading.foreign_key_violations_of(
         child, "orders", [("customer_id", customers), ("vendor_id", vendors)]).collect())
     assert got == [("orders", 1, "customer_id", 9), ("orders", 3, "vendor_id", 6), ("orders", 3, "vendor_id", 6)]
+
+
+def test_rows_of_one_parent_are_not_gathered_to_check_their_keys(spark, monkeypatch):
+    """Only the keys that no parent has go back to the rows, each once."""
+    sent, stored = [], loading.stored
+    monkeypatch.setattr(loading, "stored", lambda frame, name: sent.append(stored(frame, name)) or sent[-1])
+    child = spark.createDataFrame([(i, 7 if i % 10 else 8) for i in range(1000)] + [(1000, None)], "id long, vendor_id int")
+    parent = spark.createDataFrame([(7,), (7,), (None,)], "id long")
+    got = loading.foreign_key_violations_of(child, "orders", [("vendor_id", parent)]).collect()
+    assert sorted(tuple(r) for r in got) == [("orders", i, "vendor_id", 8) for i in range(0, 1000, 10)]
+    assert [[r[0] for r in keys.collect()] for keys in sent] == [[8]]
