@@ -298,9 +298,9 @@ def judge_rows(incoming: DataFrame, spec: TableSpec, parents: dict[str, DataFram
     column rule that a row breaks and each foreign key without a parent row."""
     judged, missing = incoming.withColumn("__broken", _broken_rules(incoming, spec)), []
     for i, fk in enumerate(spec.foreign_keys):
-        keys = parent_keys(parents[fk.parent], fk.parent_column).select(F.col("__parent_key").alias(f"__parent_{i}"))
-        judged = judged.join(keys, F.col(fk.column) == F.col(f"__parent_{i}"), "left")
-        lost = F.col(fk.column).isNotNull() & F.col(f"__parent_{i}").isNull()
+        keys = _keys_without_parent(incoming, fk.column, parents[fk.parent], fk.parent_column).withColumnRenamed("__missing", f"__missing_{i}")
+        judged = judged.join(keys, F.col(fk.column) == F.col(f"__missing_{i}"), "left")
+        lost = F.col(f"__missing_{i}").isNotNull()
         missing.append(F.when(lost, F.struct(F.lit(fk.column).alias("column_name"), F.lit("foreign_key").alias("rule"))))
     if missing:
         judged = judged.withColumn("__broken", F.concat("__broken", F.array_compact(F.array(*missing))))
@@ -316,7 +316,7 @@ def load_valid_rows(incoming: DataFrame, spec: TableSpec, target_path: str, pare
     values as JSON; it keeps no other row out.  Valid rows that collide with a stored or
     earlier row on a unique key are skipped, so a rerun inserts nothing.
     """
-    judged = stored(judge_rows(incoming, spec, parents), f"judged-{spec.name}")
+    judged = judge_rows(stored(incoming, f"incoming-{spec.name}"), spec, parents)
     bad = F.size("__broken") > 0
     counts = judged.agg(F.count(F.lit(1)).alias("n"), F.count_if(bad).alias("bad")).first()
     values = [c for c in incoming.columns if c != order]
