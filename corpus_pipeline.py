@@ -46,7 +46,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, source: str) -> DataF
     lines are compared.  A text of nothing but boilerplate stays as it was."""
     pages = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("copy"))
     losing = stored(pages.select("doc_id", "text").join(_lines_by_document(pages), "doc_id", "left_semi"), "losing-pages")
-    grouped = near_duplicates.near_duplicates(losing).groupBy("doc_id").agg(F.min("component_id").alias("group"))
+    grouped = stored(near_duplicates.near_duplicates(losing).groupBy("doc_id").agg(F.min("component_id").alias("group")), "near-copies")
     marked = pages.join(grouped, "doc_id", "left").select("doc_id", "source", "text", F.coalesce("group", "copy").alias("copy"))
     lines = stored(_lines_by_document(marked), "lines-to-drop").select(F.col("doc_id").alias("of"), F.col("lines").alias("lines"))
     whole = docs.select(F.struct("*").alias("page")).join(lines, F.col("page")["doc_id"] == F.col("of"), "left")

@@ -3,6 +3,7 @@
 import random
 
 from souk.operators import components as module
+from tests.plans import plan_text
 
 
 def test_all_passes_together_read_few_rows(spark, monkeypatch):
@@ -22,3 +23,16 @@ def test_all_passes_together_read_few_rows(spark, monkeypatch):
     expected = {i: min(group) for group in (ids[:2000], ids[2000:], [9000]) for i in group}
     assert {r.id: r.component for r in found} == expected and len(found) == len(expected)
     assert sum(rows) < 6 * len(expected)
+
+
+def test_few_links_are_followed_without_a_shuffle(spark, monkeypatch):
+    plans, stored = {}, module.stored
+
+    def planned(frame, name):
+        plans[name] = plan_text(frame)
+        return stored(frame, name)
+
+    monkeypatch.setattr(module, "stored", planned)
+    found = module.components(spark.createDataFrame([(i, i + 1) for i in range(50)], "a long, b long"))
+    assert {r.component for r in found.collect()} == {0}
+    assert "component-moves" in plans and "hashpartitioning" not in plans["component-moves"]
