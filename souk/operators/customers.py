@@ -50,12 +50,20 @@ def orders_of_masters(orders: DataFrame, masters: DataFrame) -> DataFrame:
 def customer_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Monthly cohorts by first order: how many of their customers order in each
     later month, and the share of the cohort in percent (half up)."""
-    month = F.trunc(F.col("order_date").cast("date"), "month")
-    active = known_orders(orders, customers).select("customer_id", month.alias("month")).distinct()
-    firsts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    since = F.months_between("month", "cohort_month").cast("int")
+    dated = orders.filter("order_date is not null and customer_id is not null")
+    months = dated.select("customer_id", F.trunc(F.col("order_date").cast("date"), "month").alias("day")).distinct()
+    # The months of a year are the bits of one number, so that a customer has one row a
+    # year to join and sort, however often they order.  Each month is there once, so that
+    # the sum sets its bit.  ``first`` counts months from year 0.
+    years = months.groupBy("customer_id", F.year("day").alias("year")).agg(
+        F.sum(F.expr("shiftleft(1, month(day) - 1)")).alias("months"), F.min(F.year("day") * 12 + F.month("day") - 1).alias("first"))
+    ids = customers.select(F.col("id").alias("customer_id")).distinct()
+    cohort = F.min("first").over(Window.partitionBy("customer_id"))
+    alike = years.join(ids, "customer_id").select(cohort.alias("cohort"), "year", "months").groupBy("cohort", "year", "months").agg(F.count(F.lit(1)).alias("n"))
+    active = alike.select("cohort", "n", "year", F.explode(F.expr("filter(sequence(0, 11), m -> getbit(months, m) = 1)")).alias("month"))
+    since = F.col("year") * 12 + F.col("month") - F.col("cohort")
     # Every customer orders in the cohort's own month, so its count is the cohort's size.
-    counts = active.join(firsts, "customer_id").groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active_customers"))
+    counts = active.groupBy(F.expr("make_date(cast(cohort div 12 as int), cohort % 12 + 1, 1)").alias("cohort_month"), since.alias("months_since")).agg(F.sum("n").alias("active_customers"))
     size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
     share = half_up_quotient(F.col("active_customers") * 100, F.col("cohort_size"), 2).cast("decimal(5,2)")
     return counts.withColumn("cohort_size", size).select(

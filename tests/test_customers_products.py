@@ -12,6 +12,7 @@ import pytest
 from souk.operators import customers, products, spelling
 from souk.plans import jobs, product_history
 from souk.schema import CLEAN_SCHEMAS
+from tests.plans import plan_text
 
 DAY = dt.datetime(2024, 10, 1)
 T = dt.datetime(2024, 1, 5)
@@ -148,3 +149,14 @@ def test_history_keeps_every_version(spark, scratch):
     assert spark.read.parquet(paths[1]).count() == 2 * len(days)
     with pytest.raises(product_history.ExportOutOfOrder):
         product_history.take_in(spark, rows, days[0], *paths)
+
+
+def test_retention_reads_the_orders_once(spark):
+    days = [dt.datetime(2023, m, d) for m in (3, 11, 12) for d in (1, 28)] + [dt.datetime(2025, 1, 31), None]
+    rows = [(i, c, day, 1) for i, (c, day) in enumerate((c, day) for c in (1, 2) for day in days)]
+    rows += [(100, 3, dt.datetime(2023, 3, 31), 1), (101, 9, days[0], 1), (102, None, days[0], 1)]
+    found = customers.customer_retention(_orders(spark, rows), _customers(spark, [(1, "a"), (1, "b"), (2, None), (3, None), (4, None)]))
+    assert plan_text(found, "simple").count("Scan ExistingRDD") == 2
+    expected = [(dt.date(2023, 3, 1), since, 3, n, share) for since, n, share in ((0, 3, "100.00"), (8, 2, "66.67"), (9, 2, "66.67"), (22, 2, "66.67"))]
+    assert [(*r[:4], str(r[4])) for r in found.collect()] == expected
+    assert [t for _, t in found.dtypes] == ["date", "int", "bigint", "bigint", "decimal(5,2)"]
