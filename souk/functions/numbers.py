@@ -19,11 +19,10 @@ def parse_number(c: Column | str) -> Column:
     """Text to double; NULL when the text is not a number.
 
     The pattern guard matters: Spark's own cast would accept ``5d``, ``inf``
-    and ``NaN``.
+    and ``NaN``.  The cast ignores the spaces around a number.
     """
     c = _col(c)
-    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.when(c.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
 def round_cents(c: Column | str) -> Column:

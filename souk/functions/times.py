@@ -8,8 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted timestamp text: yyyy-MM-dd, or yyyy-MM-dd then T or a space then
-# HH:mm:ss with an optional fraction of one to six digits.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
+# HH:mm:ss with an optional fraction of one to six digits, surrounded by
+# optional spaces, which a cast ignores as well.
+ISO_TIMESTAMP_PATTERN = r"^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?\s*$"
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 
@@ -20,8 +21,8 @@ def _col(c: Column | str) -> Column:
 def parse_iso_timestamp(c: Column | str) -> Column:
     """Each value parsed alone after trimming white space; other forms and
     impossible times (2024-02-30, 25:00:00) give NULL."""
-    trimmed = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    return F.when(trimmed.rlike(ISO_TIMESTAMP_PATTERN), trimmed.try_cast("timestamp_ntz"))
+    c = _col(c)
+    return F.when(c.rlike(ISO_TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def parse_iso_date(c: Column | str) -> Column:

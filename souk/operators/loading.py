@@ -175,17 +175,17 @@ def _drop_colliding(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
 def _first_on_every_key(rows: DataFrame, keys: tuple[str, ...], order: str) -> DataFrame:
     """Rows that come first (by ``order``) among the rows sharing each of
     their non-NULL keys.  Group minima come from partial aggregates, so a key
-    shared by very many rows never gathers them in one task."""
+    shared by very many rows never gathers them in one task.  Only repeated keys
+    are stored and meet the rows, which stay where they are while those are few."""
     out = rows
     for k in keys:
-        firsts = (
+        repeated = stored(
             rows.filter(F.col(k).isNotNull())
-            .groupBy(k).agg(F.min(order).alias("__first"))
-            .select(F.col(k).alias("__k"), "__first")
-        )
-        out = out.filter(F.col(k).isNull()).unionByName(
-            out.join(firsts, (out[k] == firsts["__k"]) & (out[order] == firsts["__first"]), "left_semi")
+            .groupBy(F.col(k).alias("__k")).agg(F.min(order).alias("__first"), F.count(F.lit(1)).alias("__n"))
+            .filter("__n > 1").select("__k", "__first"),
+            "repeated-keys",
         )
+        out = out.join(repeated, (out[k] == repeated["__k"]) & (out[order] > repeated["__first"]), "left_anti")
     return out
 
 
@@ -316,19 +316,21 @@ def load_valid_rows(incoming: DataFrame, spec: TableSpec, target_path: str, pare
     values as JSON; it keeps no other row out.  Valid rows that collide with a stored or
     earlier row on a unique key are skipped, so a rerun inserts nothing.
     """
-    judged = judge_rows(stored(incoming, f"incoming-{spec.name}"), spec, parents)
+    rows = stored(incoming, f"incoming-{spec.name}")
+    judged = judge_rows(rows, spec, parents)
     bad = F.size("__broken") > 0
-    counts = judged.agg(F.count(F.lit(1)).alias("n"), F.count_if(bad).alias("bad")).first()
+    refused = stored(judged.filter(bad), f"refused-{spec.name}")
+    attempted, violating = rows.count(), refused.count()
     values = [c for c in incoming.columns if c != order]
     reasons = F.array_join(F.transform("__broken", lambda b: F.concat_ws(": ", b["column_name"], b["rule"])), ", ")
-    judged.filter(bad).select(
+    refused.select(
         F.lit(load_id).alias("load_id"), F.lit(spec.name).alias("table_name"), "id", reasons.alias("reason"),
         F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).alias("row"),
     ).write.mode("append").parquet(quarantine_path)
     accepted = _accepted(judged.filter(~bad).drop("__broken"), spec, target_path, order)
     inserted = accepted.count()
     accepted.write.mode("append").parquet(target_path)
-    return LoadResult(spec.name, "loaded", counts["n"], inserted, counts["n"] - counts["bad"] - inserted, counts["bad"])
+    return LoadResult(spec.name, "loaded", attempted, inserted, attempted - violating - inserted, violating)
 
 
 def load_results_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:

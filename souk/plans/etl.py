@@ -4,8 +4,8 @@ and return per-table row counts.
 The clean rows are written in the order of their first appearance in the
 export (a range-partitioned sort on the source position), which the loader
 relies on for its insert order.  Row counts come from the Parquet footers of
-the input and the written output; only the count of negative amounts needs
-its own pass over the repeats-free orders.
+the input and the written output.  Rows are cleaned once and persisted while
+they are sorted, written and, for orders, counted by their amounts.
 
 Run it as ``python -m souk.plans.etl --raw RAW --clean CLEAN``.
 """
@@ -60,15 +60,18 @@ def run_etl(spark: SparkSession, raw_dir: str, clean_dir: str, raw_format: str =
     for t in TABLES:
         raw = read_raw(spark, raw_dir, f"raw_{t}", raw_format, with_position=True)
         path = table_path(clean_dir, t, clean_format)
-        _write(cleaning.CLEANERS[t](raw), path, clean_format)
+        negatives = None
+        rows_once = (cleaning.distinct_orders(raw) if t == "orders" else cleaning.CLEANERS[t](raw)).persist()
+        try:
+            _write(cleaning.finish_orders(rows_once) if t == "orders" else rows_once, path, clean_format)
+            if t == "orders":
+                negatives = rows_once.filter(cleaning.negative_amount(rows_once)).count()
+        finally:
+            rows_once.unpersist()
         # Parquet answers both counts from file footers; the written table is
         # the truth for rows_after.
         n_before = read_raw(spark, raw_dir, f"raw_{t}", raw_format).count()
         n_after = read_table(spark, clean_dir, t, clean_format, CLEAN_SCHEMAS[t]).count()
-        negatives = None
-        if t == "orders":
-            d = cleaning.distinct_orders(read_raw(spark, raw_dir, "raw_orders", raw_format))
-            negatives = d.filter(cleaning.negative_amount(d)).count()
         rows.append((t, n_before, n_after, n_before - n_after, negatives))
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 

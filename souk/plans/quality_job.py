@@ -19,6 +19,8 @@ def run_quality(spark: SparkSession, source: str, out: str | None = None) -> Dat
     report = quality_report(read_raw(spark, source, "raw_orders"), read_raw(spark, source, "raw_vendors"),
                             read_raw(spark, source, "raw_payments"))
     if out:
+        # Five rows, kept so that whoever reads the report doesn't run the checks again.
+        report = spark.createDataFrame(report.collect(), report.schema)
         export_report(report.orderBy("check_name"), out)
     return report
 

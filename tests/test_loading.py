@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from souk.operators import loading
 from souk.plans.load import load_frames, warehouse_row_counts
 from souk.schema import CLEAN_SCHEMAS, SPECS
+from souk.session import stored
 from souk.sources.tables import POSITION
+from tests.plans import plan_text
 
 
 def with_position(df):
@@ -48,6 +50,13 @@ def test_insert_ignore_matches_row_by_row_model(spark, seed):
     assert got == sorted(sequential_insert(rows, (0, 1)))
 
 
+def test_rows_stay_in_place_while_few_keys_repeat(spark):
+    rows = stored(spark.range(1000).select((F.col("id") % 990).alias("id"), F.col("id").alias(POSITION)), "rows")
+    accepted = loading.insert_ignore(None, rows)
+    assert "hashpartitioning" not in plan_text(accepted, "simple")
+    assert sorted(r[POSITION] for r in accepted.collect()) == list(range(990))
+
+
 def test_insert_ignore_against_stored_rows_and_rerun(spark):
     stored = spark.createDataFrame([(1, "a", -1)], "id long, email string, pos long")
     df = spark.createDataFrame([(1, "z", 0), (2, "a", 1), (3, None, 2), (4, None, 3)], "id long, email string, pos long")

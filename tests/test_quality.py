@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from souk.operators import quality
 from souk.operators.cleaning import parse_order_amounts
+from souk.plans.quality_job import run_quality
 from souk.schema import RAW_SCHEMAS
 
 
@@ -63,3 +64,9 @@ def test_single_order_has_no_threshold(spark):
     orders = parse_order_amounts(raw_orders(spark, [(1, 1, "5")]))
     assert quality.amount_outliers(orders).count() == 0
     assert quality.outlier_threshold(orders).first().threshold is None
+
+
+def test_a_saved_report_is_not_computed_again(spark, small, scratch):
+    report = run_quality(spark, small, f"{scratch}/report")
+    assert report.count() == 5
+    assert report.inputFiles() == []
