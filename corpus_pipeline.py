@@ -33,8 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source: str) -> D
 
 def _lines_by_document(pages: DataFrame) -> DataFrame:
     """(doc_id, lines): hashes of the boilerplate lines that each page loses."""
-    lines = boilerplate.boilerplate_lines(pages, copy="copy")
-    named = pages.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), "copy").join(lines, ["host", "copy"])
+    named = pages.select("doc_id", "host", "copy").join(boilerplate.repeated_lines(pages), ["host", "copy"])
     return named.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
 
 
@@ -43,11 +42,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, source: str) -> DataF
 
     Near copies of a page count as one page to each other, so what they share
     stays and the next stage keeps one of them whole.  Only pages that would lose
-    lines are compared.  A text of nothing but boilerplate stays as it was."""
-    pages = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("copy"))
-    losing = stored(pages.select("doc_id", "text").join(_lines_by_document(pages), "doc_id", "left_semi"), "losing-pages")
+    lines are compared.  A text of nothing but boilerplate stays as it was.
+    Lines are counted by their hashes, so that texts don't move for it."""
+    pages = stored(boilerplate.hashed_pages(docs), "hashed-pages")
+    affected = stored(_lines_by_document(pages).select("doc_id"), "affected-ids")
+    losing = stored(docs.select("doc_id", "text").join(affected, "doc_id", "left_semi"), "losing-pages")
     grouped = stored(near_duplicates.near_duplicates(losing).groupBy("doc_id").agg(F.min("component_id").alias("group")), "near-copies")
-    marked = pages.join(grouped, "doc_id", "left").select("doc_id", "source", "text", F.coalesce("group", "copy").alias("copy"))
+    marked = pages.join(grouped, "doc_id", "left").select("doc_id", "host", F.coalesce("group", "copy").alias("copy"), "found")
     lines = stored(_lines_by_document(marked), "lines-to-drop").select(F.col("doc_id").alias("of"), F.col("lines").alias("lines"))
     whole = docs.select(F.struct("*").alias("page")).join(lines, F.col("page")["doc_id"] == F.col("of"), "left")
     text, dropped = boilerplate.without_lines(F.col("page")["text"], F.col("lines"))
@@ -69,8 +70,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    leaks = tiling.find_leaks(docs, queries.read(spark, source, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    leaks = stored(tiling.find_leaks(docs, queries.read(spark, source, "benchmark")).select("doc_id"), "leaking-ids")
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

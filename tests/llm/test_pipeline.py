@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from souk.llm import boilerplate
+from tests.plans import plan_text
 
 
 def test_stages_keep_clean_documents(spark, small):
@@ -39,3 +41,16 @@ def test_repeated_rows_leave_one_and_odd_rows_pass(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, plain, "").collect()) == [1, 2, 3]
     for _, stage in corpus_pipeline.STAGES[1:3]:
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_texts_stay_in_place_while_lines_are_counted(spark, small, monkeypatch):
+    columns, count = [], boilerplate.repeated_lines
+    monkeypatch.setattr(boilerplate, "repeated_lines", lambda pages: columns.append(pages.columns) or count(pages))
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    assert corpus_pipeline.drop_boilerplate(spark, docs, small).count() == docs.count()
+    assert columns == [["doc_id", "host", "copy", "found"]] * 2
+
+
+def test_few_leaks_are_sent_to_the_documents(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    assert "hashpartitioning" not in plan_text(corpus_pipeline.drop_benchmark_leaks(spark, docs, small), "simple")
