@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from souk.llm import boilerplate
+from souk.llm.storage import stored, told_apart, without
 from tests.plans import plan_text
 
 
@@ -54,3 +58,27 @@ def test_texts_stay_in_place_while_lines_are_counted(spark, small, monkeypatch):
 def test_few_leaks_are_sent_to_the_documents(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     assert "hashpartitioning" not in plan_text(corpus_pipeline.drop_benchmark_leaks(spark, docs, small), "simple")
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:4]])
+def test_texts_of_untouched_documents_stay_in_place(spark, small, stage):
+    """With ids too many to send to all tasks, which no broadcasts stand for here."""
+    rows = spark.read.parquet(f"{small}/documents.parquet")
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows.collect(), 4), rows.schema).withColumn("part", F.spark_partition_id())
+    least = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = stored(stage(spark, docs, small).withColumn("now", F.spark_partition_id()), "places")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", least)
+    together = found.groupBy("now").agg(F.count_distinct("part").alias("parts"), F.count("*").alias("n"))
+    assert together.where("parts = 1").agg(F.sum("n")).first()[0] > 0.6 * found.count()
+
+
+def test_ids_tell_documents_apart(spark):
+    docs = spark.createDataFrame([(i, "text") for i in (*range(-500, 500), 7, None)], "doc_id long, text string")
+    ids = docs.where("doc_id % 5 = 0").select("doc_id")
+    near, far = told_apart(docs, ids)
+    assert near.count() + far.count() == docs.count() and far.where("doc_id % 5 = 0").isEmpty()
+    assert 200 <= near.count() < 250
+    assert sorted(map(str, without(docs, ids).collect())) == sorted(map(str, docs.where("doc_id is null or doc_id % 5 <> 0").collect()))
