@@ -72,7 +72,7 @@ def test_texts_of_untouched_documents_stay_in_place(spark, small, stage):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", least)
     together = found.groupBy("now").agg(F.count_distinct("part").alias("parts"), F.count("*").alias("n"))
-    assert together.where("parts = 1").agg(F.sum("n")).first()[0] > 0.6 * found.count()
+    assert together.agg(F.sum(F.when(F.col("parts") == 1, F.col("n")).otherwise(0))).first()[0] > 0.6 * found.count()
 
 
 def test_ids_tell_documents_apart(spark):
