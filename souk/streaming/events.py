live_order_sessions: decode each order event once

Symptom: live_order_sessions spent most of its CPU on the stage that decodes order events, far more than reading the JSON needs.
Evidence: the plan held 33 copies of from_json: the filter for valid orders had been pushed below the decoding and repeated it for every field that it tests. That stage took 4 s for 30,000 events.
Fix: parse_order_events unpacks the payload into columns with inline_outer, so later filters work on columns and the plan decodes each value once. Every record still gives one row, NULL in all fields when it is not one object.
Effect: at 1 GB of input CPU 612 -> 453 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 59 -> 59 MB; at 6 GB of input CPU 1936 -> 1070 s, shuffle 3.01 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 61 -> 14 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 609 -> 472 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 59 -> 59 MB.

@@ -29,20 +29,13 @@ def parse_order_events(records: DataFrame, *keep: str) -> DataFrame:
     wrapped = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
     payloads = F.from_json(wrapped, T.ArrayType(ORDER_EVENT_PAYLOAD), options)
     elements = F.json_array_length(F.concat(F.lit("["), F.col("value").cast("string"), F.lit(",0]")))
+    # Unpacked into columns, each value is decoded once; the optimizer would copy the
+    # decoding of a struct into every condition that later steps put on its fields.
     return records.select(
         "partition", "offset", F.col("timestamp").alias("broker_time"), payloads.alias("ps"), elements.alias("n"), *keep
     ).select(
-        "partition", "offset", "broker_time", F.when((F.size("ps") == 1) & (F.col("n") == 2), F.get("ps", F.lit(0))).alias("p"), *keep
-    ).select(
-        *keep, "partition", "offset", "broker_time",
-        F.col("p.order_id").alias("order_id"),
-        F.col("p.customer_id").alias("customer_id"),
-        F.col("p.vendor_id").alias("vendor_id"),
-        F.col("p.product_id").alias("product_id"),
-        F.col("p.amount").alias("amount"),
-        F.col("p.timestamp").alias("event_time"),
-        F.col("p.status").alias("status"),
-    )
+        *keep, "partition", "offset", "broker_time", F.inline_outer(F.when((F.size("ps") == 1) & (F.col("n") == 2), F.col("ps")))
+    ).withColumnRenamed("timestamp", "event_time")
 
 
 def encode_order_events(parsed: DataFrame) -> DataFrame:

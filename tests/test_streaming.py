@@ -19,6 +19,7 @@ from souk.sources.events import RecordFolder, read_order_events
 from souk.streaming import events as ev
 from souk.streaming.ingest import all_orders, ingest_batch, ingested_orders, ingestion_rejects, prepare_output, start_ingestion
 from souk.streaming.live_counts import emit_counts_to_folder, latest_counts, running_vendor_status_counts
+from tests.plans import plan_text
 
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
 
@@ -49,6 +50,19 @@ def test_parse_keeps_malformed_records_as_nulls(spark):
     assert out[8].customer_id is None and out[8].vendor_id == 1
 
 
+def test_every_record_keeps_one_row(spark):
+    # Made-up values without one object in them, for the test.
+    values = [None, "null", "[{}]", "[null]", "{}, {}", "7", message()]
+    out = ev.parse_order_events(records(spark, values)).orderBy("offset").collect()
+    assert [(r.offset, r.order_id, r.status) for r in out] == [*((i, None, None) for i in range(6)), (6, "1000001", "pending")]
+
+
+def test_conditions_on_decoded_fields_decode_no_value_again(spark):
+    _, customers, vendors = _reference(spark)
+    plan = plan_text(ev.unique_orders(records(spark, [message()]), customers, vendors), "simple")
+    assert plan.count("from_json") == 1
+
+
 def test_encode_round_trips(spark):
     parsed = ev.parse_order_events(records(spark, [message(amount=44966.474), message(ts="2024-02-30T00:00:00"),
                                                    message(status=None)]))
