@@ -19,7 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -274,7 +274,8 @@ def load_table(incoming: DataFrame, spec: TableSpec, target_path: str, parents:
     attempted, violating = int(counts["n"]), int(counts["bad"])
     if violating:
         return LoadResult(spec.name, "rejected", attempted, 0, 0, violating, "column rules broken")
-    accepted = _accepted(incoming, spec, target_path, order)
+    # Stored once, so that they are checked, counted and appended without being found again.
+    accepted = stored(_accepted(incoming, spec, target_path, order), f"accepted-{spec.name}")
     for fk in spec.foreign_keys:
         parent = parents.get(fk.parent)
         if parent is not None and not missing_parents(accepted, fk.column, parent, fk.parent_column).isEmpty():
@@ -285,20 +286,22 @@ def load_table(incoming: DataFrame, spec: TableSpec, target_path: str, parents:
 
 
 def _accepted(incoming: DataFrame, spec: TableSpec, target_path: str, order: str) -> DataFrame:
-    """The rows that an insert-ignore into the table accepts, in its columns and
-    stored once, so that they are checked, counted and appended without being
-    found again."""
+    """The rows that an insert-ignore into the table accepts, in its columns."""
     keys = tuple(k[0] for k in spec.unique_keys if len(k) == 1)
     target = read_target(incoming.sparkSession, target_path, spec)
-    return stored(conform(insert_ignore(target, incoming, keys, order), spec), f"accepted-{spec.name}")
+    return conform(insert_ignore(target, incoming, keys, order), spec)
 
 
 def judge_rows(incoming: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
     """``incoming`` plus ``__broken``: an array of (column_name, rule), one for each
-    column rule that a row breaks and each foreign key without a parent row."""
-    judged, missing = incoming.withColumn("__broken", _broken_rules(incoming, spec)), []
+    column rule that a row breaks and each foreign key without a parent row.
+
+    The rows are stored with the column rules that they break, so that later steps
+    neither find the rows nor check the rules again."""
+    judged, missing = stored(incoming.withColumn("__broken", _broken_rules(incoming, spec)), f"incoming-{spec.name}"), []
+    rows = judged
     for i, fk in enumerate(spec.foreign_keys):
-        keys = _keys_without_parent(incoming, fk.column, parents[fk.parent], fk.parent_column).withColumnRenamed("__missing", f"__missing_{i}")
+        keys = _keys_without_parent(rows, fk.column, parents[fk.parent], fk.parent_column).withColumnRenamed("__missing", f"__missing_{i}")
         judged = judged.join(keys, F.col(fk.column) == F.col(f"__missing_{i}"), "left")
         lost = F.col(f"__missing_{i}").isNotNull()
         missing.append(F.when(lost, F.struct(F.lit(fk.column).alias("column_name"), F.lit("foreign_key").alias("rule"))))
@@ -307,6 +310,19 @@ def judge_rows(incoming: DataFrame, spec: TableSpec, parents: dict[str, DataFram
     return judged.select(*incoming.columns, "__broken")
 
 
+def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """``rows``, and their number once they were written."""
+    written = Observation()
+    return rows.observe(written, F.count(F.lit(1)).alias("rows")), written
+
+
+def _append(rows: DataFrame, path: str) -> int:
+    """Append ``rows`` to a table and return how many there were."""
+    rows, written = _counted(rows)
+    rows.write.mode("append").parquet(path)
+    return written.get["rows"]
+
+
 def load_valid_rows(incoming: DataFrame, spec: TableSpec, target_path: str, parents: dict[str, DataFrame],
                     quarantine_path: str, load_id: str, order: str = POSITION) -> LoadResult:
     """Insert the valid rows of ``incoming`` into the table at ``target_path``.
@@ -315,22 +331,20 @@ def load_valid_rows(incoming: DataFrame, spec: TableSpec, target_path: str, pare
     has, goes to the quarantine table instead, with its table, the reason and its
     values as JSON; it keeps no other row out.  Valid rows that collide with a stored or
     earlier row on a unique key are skipped, so a rerun inserts nothing.
+    Rows are counted as they are written.
     """
-    rows = stored(incoming, f"incoming-{spec.name}")
+    rows, attempted = _counted(incoming)
     judged = judge_rows(rows, spec, parents)
     bad = F.size("__broken") > 0
-    refused = stored(judged.filter(bad), f"refused-{spec.name}")
-    attempted, violating = rows.count(), refused.count()
     values = [c for c in incoming.columns if c != order]
     reasons = F.array_join(F.transform("__broken", lambda b: F.concat_ws(": ", b["column_name"], b["rule"])), ", ")
-    refused.select(
+    violating = _append(judged.filter(bad).select(
         F.lit(load_id).alias("load_id"), F.lit(spec.name).alias("table_name"), "id", reasons.alias("reason"),
         F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).alias("row"),
-    ).write.mode("append").parquet(quarantine_path)
-    accepted = _accepted(judged.filter(~bad).drop("__broken"), spec, target_path, order)
-    inserted = accepted.count()
-    accepted.write.mode("append").parquet(target_path)
-    return LoadResult(spec.name, "loaded", attempted, inserted, attempted - violating - inserted, violating)
+    ), quarantine_path)
+    inserted = _append(_accepted(judged.filter(~bad).drop("__broken"), spec, target_path, order), target_path)
+    total = attempted.get["rows"]
+    return LoadResult(spec.name, "loaded", total, inserted, total - violating - inserted, violating)
 
 
 def load_results_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:

@@ -10,13 +10,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from souk.operators.loading import ensure_table
+from souk.operators.loading import ensure_table, judge_rows, load_valid_rows
 from souk.plans import warehouse
 from souk.plans.load import target_path
 from souk.schema import SPECS
 from souk.sources.events import RecordFolder
 from souk.sources.tables import POSITION
 from souk.streaming.ingest import ingest_batch, ingested_orders, prepare_output
+from tests.plans import plan_text
 from tests.test_streaming import T0, _reference, _write_records, message, records
 
 
@@ -72,6 +73,26 @@ def test_valid_rows_load_as_if_inserted_one_by_one(spark, data_root, scratch, sc
     assert all(r.rows_inserted == 0 and r.rows_attempted == r.rows_skipped + r.rows_quarantined for r in again)
 
 
+PAYMENTS = "id long, order_id long, method string, status string, amount double, payment_date timestamp_ntz, source_position long"
+
+
+@pytest.mark.parametrize("which, counts", [("true", (5, 2, 1, 2)), ("false", (0, 0, 0, 0)), ("id is null", (1, 0, 0, 1))])
+def test_null_repeated_and_no_rows_are_counted(spark, scratch, which, counts):
+    rows = [(1, 10, "upi", "completed", 1.0, T0, 0), (1, 10, "upi", "completed", 2.0, T0, 1), (None, 10, "upi", "completed", 1.0, T0, 2),
+            (2, 11, "upi", "completed", 1.0, T0, 3), (3, 10, "upi", "completed", 3.0, T0, 4)]
+    orders, spec = spark.createDataFrame([(10,), (None,)], "id long"), SPECS["payments"]
+    ensure_table(spark, f"{scratch}/payments", spec)
+    found = load_valid_rows(spark.createDataFrame(rows, PAYMENTS).filter(which), spec, f"{scratch}/payments", {"orders": orders}, f"{scratch}/bad", "1")
+    assert (found.rows_attempted, found.rows_inserted, found.rows_skipped, found.rows_violating) == counts
+    assert spark.read.parquet(f"{scratch}/payments").count() == counts[1] and spark.read.parquet(f"{scratch}/bad").count() == counts[3]
+
+
+def test_rules_are_checked_once_for_all_steps(spark):
+    rows = spark.createDataFrame([(1, 10, "upi", "completed", 1.0, T0, 0)], PAYMENTS)
+    judged = judge_rows(rows, SPECS["payments"], {"orders": rows})
+    assert "not_null" not in plan_text(judged, "simple")
+
+
 def _small_warehouse(spark, path: str) -> None:
     """A warehouse with one customer, one vendor and order 10."""
     rows = {
